@@ -60,10 +60,16 @@ def accepted(landed: DataFrame, instruments: DataFrame) -> DataFrame:
     return with_reject_reason(landed, instruments).where(F.col("reason").isNull()).drop("reason")
 
 
+def arrival_order(tiebreak: Sequence[str] = ()) -> F.Column:
+    """Latest ``landed_at``, then larger ``request_id``; fully tied arrivals are
+    ordered by their values (non-NULL first), so reruns always pick the same row."""
+    return F.struct(F.col("landed_at"), F.col("request_id"), *[F.col(c) for c in tiebreak])
+
+
 def last_arrival(rows: DataFrame, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Per key, the ``carry`` columns of the row with the latest ``landed_at``,
-    then the larger ``request_id``."""
-    order = F.struct(F.col("landed_at"), F.col("request_id"))
+    then the larger ``request_id`` (then the largest values, for determinism)."""
+    order = arrival_order(["volume", "open", "high", "low", "close"])
     picked = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order).alias("_w"))
     return picked.select(*key, *[F.col(f"_w.{c}").alias(c) for c in carry])
 
@@ -80,7 +86,7 @@ def winners(landed: DataFrame, instruments: DataFrame, keep_run: bool = False) -
 
 def latest_landed_bars(landed: DataFrame) -> DataFrame:
     """Last-arrived raw version of every landed bar, with copy count and first arrival."""
-    order = F.struct(F.col("landed_at"), F.col("request_id"))
+    order = arrival_order(["volume", "open", "high", "low", "close"])
     carry = F.struct(*[F.col(c) for c in LANDED_VALUES + ["landed_at", "request_id"]])
     out = landed.groupBy("symbol", "timeframe", "date").agg(
         F.max_by(carry, order).alias("_w"),

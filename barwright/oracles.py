@@ -1,4 +1,17 @@
-"""DuckDB statements stating what some queries return, over the input tables
-registered as views under their own names. Tests compare the Spark jobs with them."""
+"""Reference SQL for DuckDB that states what some jobs return.
 
-ORACLES: dict[str, str] = {}
+Each ``plans/reference_sql/<job>.sql`` runs over the input tables registered
+as views under their own names; the tests compare the Spark job with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    folder = resources.files("barwright.plans") / "reference_sql"
+    return {p.name[: -len(".sql")]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+
+
+ORACLES: dict[str, str] = reference_sql()

@@ -24,7 +24,7 @@ from barwright.operators import landed as landed_ops
 from barwright.operators.quality import key_violations, store_coverage
 from barwright.schema import DERIVED_TIMEFRAME, LANDED_SCHEMA, VENDOR_TIMEFRAMES
 from barwright.sources import files
-from barwright.sources.store import LAST_ARRIVAL_WINS, Journal, PartitionedTable, bar_store
+from barwright.sources.store import last_arrival_wins, Journal, PartitionedTable, bar_store
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 
@@ -136,7 +136,7 @@ def upsert_landed(
         ),
         WINNER_SCHEMA,
     )
-    store.upsert(winners, journal, "bars", order=LAST_ARRIVAL_WINS)
+    store.upsert(winners, journal, "bars", order=last_arrival_wins())
     if derive:
         touched = winners.where(F.col("timeframe") == "1H").select(F.date_format(
             F.date_from_unix_date((F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("long").cast("int")),

@@ -318,4 +318,10 @@ def vwap_table(root: str) -> PartitionedTable:
     return PartitionedTable(root, VWAP_SCHEMA, VWAP_KEY, VWAP_PARTITIONS)
 
 
-LAST_ARRIVAL_WINS = (F.col("landed_at").desc_nulls_last(), F.col("request_id").desc_nulls_last())
+def last_arrival_wins() -> tuple[Column, Column]:
+    """Upsert order for bars: the latest arrival wins; rows without provenance lose."""
+    return (
+        F.col("landed_at").desc_nulls_last(),
+        F.col("request_id").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in ("volume", "open", "high", "low", "close")],
+    )
