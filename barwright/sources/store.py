@@ -196,10 +196,24 @@ class PartitionedTable:
         with micros_timestamps(spark):
             writer.parquet(path)
 
-    def merged(self, spark: SparkSession, incoming: DataFrame, order: Sequence[Column], parts) -> DataFrame:
+    def merged(
+        self,
+        spark: SparkSession,
+        incoming: DataFrame,
+        order: Sequence[Column],
+        parts,
+        replace_groups: DataFrame | None = None,
+    ) -> DataFrame:
         """New contents of partitions ``parts``: per key the first row by ``order``
-        among the stored rows and ``incoming`` (which wins ties)."""
-        old = self.read_physical(spark).where(self.partition_filter(parts)).withColumn("_incoming", F.lit(0))
+        among the stored rows and ``incoming`` (which wins ties).
+
+        With ``replace_groups`` (a frame of group-column values), stored rows of
+        those groups are dropped first, so each such group is replaced whole.
+        """
+        old = self.read_physical(spark).where(self.partition_filter(parts))
+        if replace_groups is not None:
+            old = old.join(replace_groups, list(replace_groups.columns), "left_anti")
+        old = old.withColumn("_incoming", F.lit(0))
         new = self.add_partition_columns(incoming).withColumn("_incoming", F.lit(1))
         combined = old.unionByName(new)
         key_cols = list(self.partitions) + [k for k in self.sort_columns] + [
@@ -226,14 +240,20 @@ class PartitionedTable:
         step: str,
         order: Sequence[Column] = (),
         compression: str | None = None,
+        replace_groups: DataFrame | None = None,
+        extra_parts: Sequence[tuple[str, ...]] = (),
     ) -> list[tuple[str, ...]]:
-        """Upsert ``incoming`` on the key; returns the partitions rewritten."""
+        """Upsert ``incoming`` on the key; returns the partitions rewritten.
+
+        ``replace_groups`` replaces whole groups (see ``merged``); partitions
+        holding them must be among the touched ones or in ``extra_parts``.
+        """
         spark = incoming.sparkSession
         return journal.run_step(
             step,
             self,
-            lambda parts: self.merged(spark, incoming, order, parts),
-            lambda: self.touched_partitions(incoming),
+            lambda parts: self.merged(spark, incoming, order, parts, replace_groups),
+            lambda: sorted(set(self.touched_partitions(incoming)) | {tuple(p) for p in extra_parts}),
             compression,
         )
 
