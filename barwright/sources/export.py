@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # RFC 4180 style quoting: quotes are doubled, and whitespace is written as is.
@@ -33,8 +34,20 @@ def export_csv(df: DataFrame, path: str) -> bool:
     return True
 
 
+# On reading, a quoted empty field first becomes this marker so that it is not
+# taken for NULL (an unquoted empty field); string columns then map it to ''.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``export_csv`` with an explicit schema."""
-    opts = dict(CSV_OPTIONS)
-    opts.pop("lineSep")
-    return spark.read.schema(schema).options(**opts).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"}
+    opts["emptyValue"] = _EMPTY_MARK
+    df = spark.read.schema(schema).options(**opts).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
