@@ -68,8 +68,9 @@ def arrival_order(tiebreak: Sequence[str] = ()) -> F.Column:
 
 def last_arrival(rows: DataFrame, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Per key, the ``carry`` columns of the row with the latest ``landed_at``,
-    then the larger ``request_id`` (then the largest values, for determinism)."""
-    order = arrival_order(["volume", "open", "high", "low", "close"])
+    then the larger ``request_id`` (then the largest values and run, for determinism)."""
+    tiebreak = ["volume", "open", "high", "low", "close"] + (["run_id"] if "run_id" in carry else [])
+    order = arrival_order(tiebreak)
     picked = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order).alias("_w"))
     return picked.select(*key, *[F.col(f"_w.{c}").alias(c) for c in carry])
 

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwright.functions.prices import changed_columns, differs
+from barwright.functions.timecols import utc_period
 from barwright.operators import bars as bar_ops
 from barwright.operators import landed as landed_ops
 from barwright.operators.quality import key_violations, store_coverage
-from barwright.schema import DERIVED_TIMEFRAME, LANDED_SCHEMA, VENDOR_TIMEFRAMES
+from barwright.schema import BAR_SCHEMA, DERIVED_TIMEFRAME, LANDED_SCHEMA, VENDOR_TIMEFRAMES
 from barwright.sources import files
-from barwright.sources.store import last_arrival_wins, Journal, PartitionedTable, bar_store
+from barwright.sources.tables import read_landed
+from barwright.sources.store import Journal, PartitionedTable, bar_store, last_arrival_wins, micros_timestamps
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 
@@ -50,8 +52,6 @@ def ensure_bar_table(spark: SparkSession, store_root: str) -> PartitionedTable:
     """Create an empty, typed bar store when none exists."""
     store = bar_store(store_root)
     if not store.exists(spark):
-        from barwright.schema import BAR_SCHEMA
-
         store.write_all(spark.createDataFrame([], BAR_SCHEMA))
     return store
 
@@ -64,8 +64,6 @@ def _staged(journal: Journal, name: str, build: Callable[[], DataFrame], schema:
         if d.startswith(f"{name}-") and files.exists(spark, f"{journal.path}/{d}/_SUCCESS"):
             return spark.read.schema(schema).parquet(f"{journal.path}/{d}")
     path = f"{journal.path}/{name}-{uuid.uuid4().hex[:8]}"
-    from barwright.sources.store import micros_timestamps
-
     with micros_timestamps(spark):
         build().write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)
@@ -138,13 +136,11 @@ def upsert_landed(
     )
     store.upsert(winners, journal, "bars", order=last_arrival_wins())
     if derive:
-        touched = winners.where(F.col("timeframe") == "1H").select(F.date_format(
-            F.date_from_unix_date((F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("long").cast("int")),
-            "yyyy-MM",
-        ).alias("p")).distinct().collect()
-        months = {r.p for r in touched}
-        have_1h = {p for tf, p in store.partition_values(spark) if tf == "1H"}
-        have_3h = {p for tf, p in store.partition_values(spark) if tf == DERIVED_TIMEFRAME}
+        touched = winners.where(F.col("timeframe") == "1H").select(utc_period("timestamp").alias("p")).distinct()
+        months = {r.p for r in touched.collect()}
+        present = store.partition_values(spark)
+        have_1h = {p for tf, p in present if tf == "1H"}
+        have_3h = {p for tf, p in present if tf == DERIVED_TIMEFRAME}
         months |= have_1h - have_3h
         derive_3h(store, sorted(months), journal)
     return store
@@ -166,8 +162,6 @@ def ingest_history(
     Returns the store's coverage per series after the load. Pass the same
     ``batch_id`` to resume a stopped run.
     """
-    from barwright.sources.tables import read_landed
-
     landed = read_landed(spark, landed_path, landed_format)
     if symbols is not None:
         landed = landed.where(F.col("symbol").isin(list(symbols)))

@@ -11,7 +11,7 @@ t AS (
          CAST(trunc(volume) AS BIGINT) AS volume, landed_at, request_id FROM j WHERE ok),
 w AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY timestamp, symbol, timeframe ORDER BY landed_at DESC, request_id DESC, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST) AS rn FROM t)
+    SELECT *, row_number() OVER (PARTITION BY timestamp, symbol, timeframe ORDER BY landed_at DESC, request_id DESC, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, run_id DESC) AS rn FROM t)
   WHERE rn = 1),
 f AS (
   SELECT w.run_id, b.timestamp IS NULL AS ins,

@@ -303,6 +303,7 @@ class Journal:
             self._notify(f"{step}:skipped")
             return []
         stage = self._complete_stage(step)
+        parts = None
         if stage is None:
             parts = list_parts()
             if not parts:
@@ -314,7 +315,8 @@ class Journal:
             table._write(build(parts), stage, "errorifexists", compression)
             self._notify(f"{step}:staged")
         staged = self.spark.read.schema(table.file_schema).option("basePath", stage).parquet(stage)
-        parts = sorted(tuple(r) for r in staged.select(*table.partitions).distinct().collect())
+        if parts is None:
+            parts = sorted(tuple(r) for r in staged.select(*table.partitions).distinct().collect())
         table._write(table._ordered(staged), table.root, "overwrite", compression, dynamic=True)
         self._notify(f"{step}:published")
         self.mark(step)
