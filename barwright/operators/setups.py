@@ -65,8 +65,8 @@ def outcome_model(setups: DataFrame, prior_weight: float = 2.0) -> DataFrame:
 
 def score_setups(setups: DataFrame, model: DataFrame, prior_rate: float | None = None) -> DataFrame:
     """Scores setups not judged yet with their pattern's smoothed success rate;
-    an unseen pattern falls back to the pattern's rate in any direction, then to
-    the overall rate."""
+    an unseen (pattern, direction) falls back to the pattern's rate in any
+    direction, then to ``prior_rate`` (0.5 when not given)."""
     pending = setups.where(F.col("outcome").isNull()).select(
         "setup_id", "symbol", "timeframe", "start_ts", "end_ts", "pattern", "direction",
         normalized_pattern().alias("pattern_key"),
@@ -87,3 +87,24 @@ def score_setups(setups: DataFrame, model: DataFrame, prior_rate: float | None =
         F.coalesce(F.col("judged"), F.lit(0)).cast("long").alias("support"),
         F.coalesce(F.col("success_rate"), F.col("_pattern_rate"), fallback).alias("score"),
     )
+
+
+def window_features(setups: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per setup: bars in its window, the move from first open to last close in
+    percent, and the window's high-low range as a percentage of its low."""
+    inside = setup_window_bars(setups, bars)
+    agg = inside.groupBy("setup_id").agg(
+        F.count(F.lit(1)).alias("window_bars"),
+        F.min_by("open", "timestamp").alias("_first_open"),
+        F.max_by("close", "timestamp").alias("_last_close"),
+        F.max("high").alias("_high"),
+        F.min("low").alias("_low"),
+    )
+    return agg.select(
+        "setup_id",
+        "window_bars",
+        (F.try_divide((F.col("_last_close") - F.col("_first_open")).cast("double"), F.col("_first_open").cast("double"))
+         * F.lit(100.0)).alias("window_move_pct"),
+        (F.try_divide((F.col("_high") - F.col("_low")).cast("double"), F.col("_low").cast("double"))
+         * F.lit(100.0)).alias("window_range_pct"),
+    )

@@ -324,10 +324,13 @@ def setup_window_bars(spark, tables_dir):
 
 
 def setup_outcome_model(spark, tables_dir):
-    """Score setups not judged yet by the smoothed success rate of their pattern."""
+    """Score setups not judged yet by the smoothed success rate of their pattern,
+    with the move and range of the bars inside each setup's window."""
     labelled = read_table(spark, tables_dir, "labelled_setups")
     model = setups.outcome_model(labelled)
-    return setups.score_setups(labelled, model)
+    scored = setups.score_setups(labelled, model)
+    features = setups.window_features(labelled.where(F.col("outcome").isNull()), _stored(spark, tables_dir))
+    return scored.join(features, "setup_id", "left")
 
 
 def sql_query(spark, tables_dir, text=None, args=None):
