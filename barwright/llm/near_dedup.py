@@ -14,9 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.llm.candidates import similar_pairs
 from barwright.llm.graph import components
 from barwright.llm.tables import stored
 from barwright.llm.text_arrays import mix, shingles, text_slices, words
@@ -127,19 +128,8 @@ def _overlaps(width: int):
     return run
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The exact weighted Jaccard similarity of every pair (a, b) of documents."""
-    left, right = (texts.select(F.col("doc_id").alias(end), F.col("text").alias(name)) for end, name in (("a", "left_text"), ("b", "right_text")))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_overlaps(width), "a long, b long, similarity double")
-
-
-def _leaders(members: DataFrame, count: int) -> DataFrame:
-    """The ``count`` documents of every bucket with which its others are compared."""
-    if count == 2:
-        ends = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-        return ends.select("bucket", F.explode(F.array("low", "high")).alias("leader"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-    return members.withColumn("place", place).where(F.col("place") <= count).select("bucket", F.col("doc_id").alias("leader"))
+def _texts_of(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    return docs.withColumnRenamed("doc_id", "item").join(needed, "item", "left_semi").dropDuplicates(["item"])
 
 
 def near_duplicates(
@@ -152,11 +142,8 @@ def near_duplicates(
     similar to, and ``similarity`` is the best of those (1 for a copy, null for
     a document alone). Texts count as equal when their words are, without
     regard to ASCII case and white space; copies join one class by grouping and
-    only their first document enters the search. In each band bucket, texts are
-    compared with the bucket's smallest and largest doc_id; those similar to
-    neither go on to a next round among themselves, with eight times as many
-    leaders, until none is left, so a bucket of copies needs no pairing of all
-    its members. With the defaults,
+    only their first document enters the search. Texts that share a band are
+    compared as ``candidates.similar_pairs`` does. With the defaults,
     two texts at the threshold share a bucket with a probability over 0.9999.
 
     A null text counts as empty; documents without words are copies of each
@@ -167,32 +154,8 @@ def near_duplicates(
     signed = stored(spark, docs.mapInArrow(_signed(width, bands, rows), "doc_id long, text_a long, text_b long, bands array<long>"), "signatures")
     first = stored(spark, signed.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "texts")
     texts = signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = texts.select("doc_id", F.explode("bands").alias("bucket"))
-    compared, held, count = None, None, 2
-    while True:
-        leaders = stored(spark, _leaders(members, count), "leaders")
-        met = stored(spark, members.join(leaders, "bucket"), "met")
-        pairs = met.where("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(spark, pairs, "pairs")
-        if met.isEmpty():
-            break
-        if held is None:  # later rounds compare some of the same documents
-            needed = stored(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
-            held = stored(spark, docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "held")
-        new = stored(spark, _compared(pairs, held, width), "compared")
-        compared = new if compared is None else compared.union(new)
-        similar = compared.where(F.col("similarity") >= threshold)
-        tied = similar.selectExpr("a AS doc_id", "b AS leader", "1 AS tied").union(similar.selectExpr("b", "a", "1"))
-        placed = F.max(F.when(F.col("doc_id") == F.col("leader"), 1).otherwise(F.coalesce("tied", F.lit(0))))
-        met = met.join(tied, ["doc_id", "leader"], "left").groupBy("bucket", "doc_id").agg(placed.alias("placed"))
-        members = stored(spark, met.where("placed = 0").select("doc_id", "bucket"), "members")
-        count *= 8
-    if compared is None:
-        links = spark.createDataFrame([], "a long, b long, similarity double")
-    else:
-        links = compared.where(F.col("similarity") >= threshold)
+    members = texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("bucket"), F.lit(True).alias("indexed"))
+    links = similar_pairs(spark, members, lambda needed: _texts_of(docs, needed), _overlaps(width), threshold)
     classes = components(spark, links)
     either = links.select("a", "similarity").union(links.select("b", "similarity"))
     counts = either.groupBy(F.col("a").alias("first_id")).agg(F.count("*").alias("n_links"), F.max("similarity").alias("best"))

@@ -22,6 +22,8 @@ from barwright.llm.tables import stored
 from barwright.llm.text_arrays import text_slices, words
 
 SHARD_TOKENS = 1 << 20
+#: A source sends at least this much of a document at a time, so that short documents stay whole.
+LEAST_PIECE = 512
 #: Distinct words a worker remembers the tokens of before it starts afresh.
 KNOWN_WORDS = 1_000_000
 
@@ -101,9 +103,9 @@ def tokenised(docs: DataFrame, model: str, end_id: int) -> DataFrame:
 def fill_windows(lengths: list[int], queues: list[list[int]], shares: list[float], deficits: list[float], window: int) -> list[tuple[int, int, int, int, int]]:
     """Deficit round robin: pieces (document, start, length, sequence, offset).
 
-    ``queues`` lists the documents of each source. A source in turn sends its
-    next document while its deficit is above zero; a document that does not
-    fit is cut at the window's end and goes on in the next. What is left after
+    ``queues`` lists the documents of each source. A source in turn sends from
+    its next document while its deficit is above zero, as much as the deficit
+    but at least ``LEAST_PIECE``; a document is also cut at the window's end. What is left after
     the last full window is cut into sequences of descending powers of two,
     which need no padding.
     """
@@ -127,7 +129,7 @@ def fill_windows(lengths: list[int], queues: list[list[int]], shares: list[float
                     lift = 1 - max(deficits[q] for q in ready)
                     deficits = [d + lift for d in deficits]
             doc = queues[turn][heads[turn]]
-            length = min(size - offset, lengths[doc] - sent[doc])
+            length = min(size - offset, lengths[doc] - sent[doc], max(LEAST_PIECE, int(deficits[turn]) + 1))
             pieces.append((doc, sent[doc], length, sequence, offset))
             sent[doc] += length
             offset += length

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import chat, licenses, mixing, near_dedup, packing, quality
+from barwright.llm import chat, licenses, line_dedup, mixing, near_dedup, packing, quality
 from barwright.llm.tables import documents
 
 
@@ -53,3 +53,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The license statements of every document; see ``licenses.license_statements``."""
     return licenses.license_statements(documents(spark, folder))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of every document repeat an earlier line of any document, up to two edits."""
+    return line_dedup.line_report(spark, documents(spark, folder))
