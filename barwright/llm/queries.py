@@ -5,13 +5,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import chat, licenses, line_dedup, mixing, near_dedup, packing, quality
+from barwright.llm import chat, fingerprints, language_model, licenses, line_dedup, mixing, near_dedup, neighbours, packing, quality
 from barwright.llm.tables import documents
 
 
+def fifth() -> Column:
+    """A document's part, 0 to 4, by a checksum of its doc_id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document; see ``near_dedup.near_duplicates``."""
     return near_dedup.near_duplicates(spark, documents(spark, folder))
@@ -33,7 +38,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     ``held_out`` marks the documents whose labels the model never sees.
     """
     docs = documents(spark, folder)
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    held_out = fifth() == 0
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(~held_out)
     scores = quality.score(docs, quality.train(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -58,3 +63,18 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of every document repeat an earlier line of any document, up to two edits."""
     return line_dedup.line_report(spark, documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return neighbours.nearest(spark, spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+
+
+def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how alike they are."""
+    return fingerprints.edited_fingerprints(spark, documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model learnt from four fifths of them."""
+    return language_model.scores(spark, documents(spark, folder), fifth() == 1)
