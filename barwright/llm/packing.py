@@ -26,6 +26,8 @@ SHARD_TOKENS = 1 << 20
 LEAST_PIECE = 512
 #: Distinct words a worker remembers the tokens of before it starts afresh.
 KNOWN_WORDS = 1_000_000
+#: A control character that parts words given to the tokenizer together.
+_MARK = "\x7f"
 
 
 class WordTokens:
@@ -38,6 +40,8 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
+        mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
         self.forget()
 
     def forget(self) -> None:
@@ -46,16 +50,27 @@ class WordTokens:
         self.ends = np.zeros(1 << 14, np.int64)  # entry k + 1: where word k's tokens end
 
     def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids, lengths = self._encoded(texts)
         n = len(self.rows)
-        ends = self.ends[n] + np.cumsum([len(x) for x in ids])
-        while len(self.ends) <= n + len(ids):
+        ends = self.ends[n] + np.cumsum(lengths)
+        while len(self.ends) <= n + len(texts):
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
         while len(self.pool) < ends[-1]:
             self.pool = np.concatenate((self.pool, np.zeros_like(self.pool)))
-        self.pool[self.ends[n] : ends[-1]] = np.fromiter((i for x in ids for i in x), np.uint32)
-        self.ends[n + 1 : n + 1 + len(ids)] = ends
-        self.rows.update(zip(hashes, range(n, n + len(ids))))
+        self.pool[self.ends[n] : ends[-1]] = ids
+        self.ends[n + 1 : n + 1 + len(texts)] = ends
+        self.rows.update(zip(hashes, range(n, n + len(texts))))
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and the number of each word's; many words go to the tokenizer as one text, parted by marks."""
+        if self.mark is not None and not any(_MARK in t for t in texts):
+            lines = [f" {_MARK} ".join(texts[at : at + 64]) + f" {_MARK}" for at in range(0, len(texts), 64)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(texts):  # else a word has the mark's id too
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter((i for x in ids for i in x), np.uint32), np.array([len(x) for x in ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text."""
