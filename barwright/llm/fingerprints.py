@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barwright.llm.tables import stored
 
 #: Bits of a digest that choose its cell in each part of a table; a failed table is followed by the next larger one.
-SLOT_BITS = (3, 4, 5, 6, 8)
+SLOT_BITS = (3, 4, 6, 9)
 _PARTS = 3
 _LOW = (1 << 40) - 1
 
@@ -45,8 +45,8 @@ def _checked(low: Column) -> Column:
 
 def _blank(bits: int) -> Column:
     """Empty cells (n, x) that know the bits of a digest they stand for: each part of the table reads bits of its own."""
-    cell = lambda part, slot: F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), F.lit(part * bits).alias("shift"), F.lit(slot).cast("long").alias("slot"))
-    return F.array(*[cell(part, slot) for part in range(_PARTS) for slot in range(1 << bits)])
+    cell = lambda k: F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), (F.shiftright(k, bits) * bits).alias("shift"), k.bitwiseAND(F.lit((1 << bits) - 1)).cast("long").alias("slot"))
+    return F.transform(F.sequence(F.lit(0), F.lit((_PARTS << bits) - 1)), cell)
 
 
 def _add(cell: Column, digest: Column, count: Column, bits: int) -> Column:
