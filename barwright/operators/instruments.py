@@ -15,26 +15,26 @@ def front_months(bars: DataFrame, roll_day: int = 20) -> DataFrame:
 
 
 def resolve_instruments(bars: DataFrame, instruments: DataFrame, roll_day: int = 20) -> DataFrame:
-    """Enrich every bar with its instrument; an unknown symbol fails the job.
+    """Enrich every bar with its instrument; an unknown symbol is an error.
+
+    Symbols are looked up before the result is built, so that the error cannot
+    be optimised away with an unused column.
 
     The instrument table is a dimension with one row per symbol; the planner
     broadcasts it when its measured size is under the broadcast threshold and
     falls back to a shuffle join otherwise.
     """
-    ref = instruments.select(
-        F.col("symbol").alias("_sym"), "kind", "underlying", "exchange", "currency", "trading_class",
-        F.lit(True).alias("_known"),
-    )
+    unknown = bars.select("symbol").distinct().join(instruments, "symbol", "left_anti").orderBy("symbol").first()
+    if unknown:
+        raise ValueError(f"unknown instrument symbol: {unknown.symbol}")
+    ref = instruments.select(F.col("symbol").alias("_sym"), "kind", "underlying", "exchange", "currency", "trading_class")
     joined = bars.join(ref, bars["symbol"] == ref["_sym"], "left")
-    check = F.when(
-        F.col("_known").isNull(), F.raise_error(F.concat(F.lit("unknown instrument symbol: "), F.col("symbol")))
-    )
     contract = F.when(F.col("kind") == "future", front_month(utc_date("timestamp"), roll_day))
     return joined.select(
         "timestamp",
         "symbol",
         "timeframe",
-        F.coalesce(check.cast("string"), F.col("kind")).alias("kind"),
+        "kind",
         "underlying",
         "exchange",
         "currency",

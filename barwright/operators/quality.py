@@ -100,7 +100,8 @@ def bar_availability(bars: DataFrame, probes: dict[str, int], as_of) -> DataFram
     """
     as_of_us = micros(instant_lit(as_of))
     lookback = F.create_map(*[x for tf, d in probes.items() for x in (F.lit(tf), F.lit(int(d)))])
-    recent = bars.where(F.col("timeframe").isin(list(probes)))
+    earliest = instant_lit(as_of) - F.make_dt_interval(F.lit(max(map(int, probes.values()))))  # reaches the scan
+    recent = bars.where(F.col("timeframe").isin(list(probes)) & (F.col("timestamp") > earliest))
     recent = recent.where(
         micros("timestamp") > as_of_us - F.element_at(lookback, F.col("timeframe")).cast("long") * F.lit(MICROS_PER_DAY)
     )

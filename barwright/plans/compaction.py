@@ -38,8 +38,8 @@ def compact_cold(
     parts = cold_partitions(spark, store, as_of, age_days)
     journal = Journal(spark, store.root, batch_id or f"compact-{uuid.uuid4().hex[:12]}")
 
-    def build(ps):
-        cold = store.read_physical(spark).where(store.partition_filter(ps))
+    def build(ps, snapshot):
+        cold = store.read_physical(spark, snapshot).where(store.partition_filter(ps))
         return store._clustered(cold)
 
     return store.replace_partitions(build, parts, journal, "compact", compression="zstd")

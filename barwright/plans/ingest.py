@@ -94,9 +94,9 @@ def derive_3h(store: PartitionedTable, periods: Sequence[str], journal: Journal,
     spark = journal.spark
     parts = [(DERIVED_TIMEFRAME, p) for p in sorted(set(periods))]
 
-    def build(ps):
+    def build(ps, snapshot):
         months = [p[1] for p in ps]
-        hourly = store.read_physical(spark).where((F.col("timeframe") == "1H") & F.col("period").isin(months))
+        hourly = store.read_physical(spark, snapshot).where((F.col("timeframe") == "1H") & F.col("period").isin(months))
         derived = bar_ops.resample(hourly, "1H", DERIVED_TIMEFRAME)
         return store._clustered(store.add_partition_columns(derived))
 
@@ -120,7 +120,7 @@ def upsert_landed(
     if quarantine_root is not None and not journal.done("quarantine"):
         rejected = landed_ops.with_reject_reason(landed, instruments, timeframes).where(F.col("reason").isNotNull())
         qt = quarantine_table(quarantine_root)
-        qt._write(rejected.withColumn("batch", F.lit(batch_id)), qt.root, "overwrite", dynamic=True)
+        qt.publish(spark, lambda _: rejected.withColumn("batch", F.lit(batch_id)), [(batch_id,)], batch_id)
         journal.mark("quarantine")
     accepted = landed_ops.accepted(landed, instruments)
     accepted = accepted.where(F.col("timeframe").isin(list(timeframes)))

@@ -232,8 +232,8 @@ def quarantine_landed_bars(spark, tables_dir):
     root = files.new_workspace(spark, "quarantine") + "/quarantine"
     rejected = landed_ops.quarantine(_landed(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
     table = ingest.quarantine_table(root)
-    table._write(rejected.withColumn("batch", F.lit("landed")), root, "overwrite", dynamic=True)
-    return table.read(spark)
+    table.publish(spark, lambda _: rejected.withColumn("batch", F.lit("landed")), None, "landed")
+    return table.read(spark).drop("average", "bar_count")
 
 
 def latest_landed_bars(spark, tables_dir):

@@ -2,27 +2,25 @@
 
 A table is a folder of Parquet files split into partition folders
 (``timeframe=<tf>/period=<yyyy-MM>`` for bars, ``period=<yyyy-MM>`` for VWAP).
-An upsert rewrites only the partitions its incoming rows touch:
-
-1. the new contents of those partitions (old rows without a newer incoming row,
-   plus the incoming rows) are computed in one range-partitioned pass and
-   written to a staging folder of the batch's journal;
-2. the staged partitions are published over the table with dynamic partition
-   overwrite;
-3. a marker records that the step is done.
-
-A restarted batch skips finished steps, re-publishes a complete staged copy, and
-recomputes a missing one. Readers never see half-written files: Spark writes
-into hidden staging folders and moves whole partitions on commit, and a
-partition lost between Spark's delete and move is restored from the staged copy.
+An upsert rewrites only the partitions its incoming rows touch. Their new
+contents are written once, to a folder of their own below the table, and a small
+switch file then names the folder in which each partition now lies. Readers
+follow the newest complete switch file, so they see all of a publication or
+nothing of it, and a stop at any point leaves the table as it was before or as it
+is after. If another writer has changed one of the partitions meanwhile, the step
+is computed again from the new contents. Replaced folders stay until they are
+cleared by the storage's own retention, so running readers are not disturbed.
 """
 
 from __future__ import annotations
 
 import contextlib
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,6 +53,14 @@ def micros_timestamps(spark: SparkSession):
             spark.conf.set(key, before)
 
 
+class Snapshot(NamedTuple):
+    """The table at one switch: the folder of each partition, and the step that switched last."""
+
+    number: int
+    folders: dict[tuple[str, ...], str]
+    step: str
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A keyed table stored as partitioned Parquet under ``root``."""
@@ -102,12 +108,23 @@ class PartitionedTable:
     # -- reading ------------------------------------------------------------------
 
     def exists(self, spark: SparkSession) -> bool:
-        return files.exists(spark, self.root)
-
-    def read_physical(self, spark: SparkSession) -> DataFrame:
-        if not self.exists(spark):
+        return self.current(spark).number > 0
+
+    def current(self, spark: SparkSession) -> Snapshot:
+        """The newest complete switch file; number 0 before the first one."""
+        for name in reversed(files.list_files(spark, f"{self.root}/_switches")):
+            with contextlib.suppress(json.JSONDecodeError):  # its writer stopped half way
+                found = json.loads(files.read_text(spark, f"{self.root}/_switches/{name}"))
+                return Snapshot(int(name), {tuple(values): folder for values, folder in found["folders"]}, found["step"])
+        return Snapshot(0, {}, "")
+
+    def read_physical(self, spark: SparkSession, snapshot: Snapshot | None = None) -> DataFrame:
+        folders = (snapshot or self.current(spark)).folders
+        if not folders:
             return spark.createDataFrame([], self.file_schema)
-        return spark.read.schema(self.file_schema).option("basePath", self.root).parquet(self.root)
+        schema = T.StructType([*self.file_schema.fields, T.StructField("version", T.StringType())])
+        paths = [f"{self.root}/{folder}" for folder in folders.values()]
+        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(*self.physical_columns)
 
     def read(
         self,
@@ -134,18 +151,8 @@ class PartitionedTable:
         return df.select(*cols)
 
     def partition_values(self, spark: SparkSession) -> list[tuple[str, ...]]:
-        """Partition value tuples present on storage, from the folder listing."""
-        values: list[tuple[str, ...]] = [()]
-        base = [self.root]
-        for name in self.partitions:
-            nxt_values, nxt_base = [], []
-            for v, b in zip(values, base):
-                for d in files.list_dirs(spark, b):
-                    if d.startswith(f"{name}="):
-                        nxt_values.append(v + (d.split("=", 1)[1],))
-                        nxt_base.append(f"{b}/{d}")
-            values, base = nxt_values, nxt_base
-        return values
+        """Partition value tuples of the current version."""
+        return sorted(self.current(spark).folders)
 
     def partition_filter(self, parts: Iterable[Sequence[str]]) -> Column:
         """Predicate selecting the given partitions (prunes the folder listing)."""
@@ -179,18 +186,53 @@ class PartitionedTable:
 
     def write_all(self, df: DataFrame, compression: str | None = None) -> None:
         """Create or replace the whole table from ``df`` (rows in logical schema)."""
-        self._write(self._clustered(self.add_partition_columns(df)), self.root, "overwrite", compression)
+        self.publish(df.sparkSession, lambda _: self._clustered(self.add_partition_columns(df)), None, "write", compression)
+
+    def publish(
+        self,
+        spark: SparkSession,
+        build: Callable[[Snapshot], DataFrame],
+        parts: Iterable[tuple[str, ...]] | None,
+        step: str,
+        compression: str | None = None,
+        on_written: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Replace ``parts`` (all, if None) and the partitions of the new rows by what ``build`` makes.
+
+        A replaced partition without new rows is gone from the table.
+        """
+        while True:
+            base = self.current(spark)
+            version = f"version={uuid.uuid4().hex}"
+            self._write(build(base), f"{self.root}/{version}", "errorifexists", compression)
+            on_written()
+            new = self._folders(spark, version)
+            replaced = set(base.folders if parts is None else parts) | set(new)
+            while True:
+                now = self.current(spark)
+                if any(now.folders.get(p) != base.folders.get(p) for p in replaced) or parts is None and now.number != base.number:
+                    break  # another writer was faster: build again
+                folders = {p: f for p, f in now.folders.items() if p not in replaced} | new
+                numbers = files.list_files(spark, f"{self.root}/_switches")
+                name = f"{int(numbers[-1]) + 1 if numbers else 1:012d}"
+                if files.create_text(spark, f"{self.root}/_switches/{name}", json.dumps({"step": step, "folders": sorted(folders.items())})):
+                    return
+
+    def _folders(self, spark: SparkSession, version: str) -> dict[tuple[str, ...], str]:
+        """The partitions that a version has written, from its folders."""
+        found: dict[tuple[str, ...], str] = {(): version}
+        for _ in self.partitions:
+            found = {(*values, unquote(d.split("=", 1)[1])): f"{folder}/{d}" for values, folder in found.items() for d in files.list_dirs(spark, f"{self.root}/{folder}") if "=" in d}
+        return found
 
     def _clustered(self, df: DataFrame) -> DataFrame:
         """Range-partition by partition and sort columns so each folder gets a few
         contiguous, sorted files; a hot symbol is split by time, not kept in one task."""
         return self._ordered(df.repartitionByRange(*self.partitions, *self.sort_columns))
 
-    def _write(self, df: DataFrame, path: str, mode: str, compression: str | None = None, dynamic: bool = False):
+    def _write(self, df: DataFrame, path: str, mode: str, compression: str | None = None):
         spark = df.sparkSession
         writer = df.write.mode(mode).partitionBy(*self.partitions)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
         if compression:
             writer = writer.option("compression", compression)
         with micros_timestamps(spark):
@@ -203,6 +245,7 @@ class PartitionedTable:
         order: Sequence[Column],
         parts,
         replace_groups: DataFrame | None = None,
+        snapshot: Snapshot | None = None,
     ) -> DataFrame:
         """New contents of partitions ``parts``: per key the first row by ``order``
         among the stored rows and ``incoming`` (which wins ties).
@@ -210,7 +253,7 @@ class PartitionedTable:
         With ``replace_groups`` (a frame of group-column values), stored rows of
         those groups are dropped first, so each such group is replaced whole.
         """
-        old = self.read_physical(spark).where(self.partition_filter(parts))
+        old = self.read_physical(spark, snapshot).where(self.partition_filter(parts))
         if replace_groups is not None:
             old = old.join(replace_groups, list(replace_groups.columns), "left_anti")
         old = old.withColumn("_incoming", F.lit(0))
@@ -252,35 +295,36 @@ class PartitionedTable:
         return journal.run_step(
             step,
             self,
-            lambda parts: self.merged(spark, incoming, order, parts, replace_groups),
+            lambda parts, base: self.merged(spark, incoming, order, parts, replace_groups, base),
             lambda: sorted(set(self.touched_partitions(incoming)) | {tuple(p) for p in extra_parts}),
             compression,
         )
 
     def replace_partitions(
         self,
-        build: Callable[[list[tuple[str, ...]]], DataFrame],
+        build: Callable[[list[tuple[str, ...]], Snapshot], DataFrame],
         parts: list[tuple[str, ...]],
         journal: Journal,
         step: str,
         compression: str | None = None,
     ) -> list[tuple[str, ...]]:
-        """Replace partitions ``parts`` with ``build(parts)`` (physical columns)."""
+        """Replace partitions ``parts`` with ``build(parts, snapshot)`` (physical columns)."""
         return journal.run_step(step, self, build, lambda: parts, compression)
 
 
 class Journal:
-    """Progress record of one batch: staged partition contents and done markers.
+    """Which steps of a batch are done.
 
-    Lives in ``<table root>/_journal/<batch_id>``; Spark's readers skip folders
-    whose names start with an underscore, so it never shows up as table data.
+    Markers lie in ``<table root>/_journal/<batch_id>``. A step that was stopped
+    between its switch and its marker is known from the switch file. Any other
+    unfinished step is computed again, from the table as it is then.
     """
 
     def __init__(self, spark: SparkSession, root: str, batch_id: str, on_progress: Callable[[str], None] | None = None):
         self.spark = spark
+        self.batch_id = batch_id
         self.path = f"{root.rstrip('/')}/_journal/{batch_id}"
         self.on_progress = on_progress
-        self._made_here: list[str] = []
 
     def done(self, step: str) -> bool:
         return files.exists(self.spark, f"{self.path}/done-{step}")
@@ -288,41 +332,22 @@ class Journal:
     def mark(self, step: str) -> None:
         files.touch(self.spark, f"{self.path}/done-{step}")
 
-    def _complete_stage(self, step: str) -> str | None:
-        for d in files.list_dirs(self.spark, self.path):
-            if d.startswith(f"stage-{step}-") and files.exists(self.spark, f"{self.path}/{d}/_SUCCESS"):
-                return f"{self.path}/{d}"
-        return None
-
     def _notify(self, event: str) -> None:
         if self.on_progress is not None:
             self.on_progress(event)
 
     def run_step(self, step, table: PartitionedTable, build, list_parts, compression=None):
-        if self.done(step):
+        name = f"{self.batch_id}/{step}"
+        if self.done(step) or table.current(self.spark).step == name:
+            self.mark(step)
             self._notify(f"{step}:skipped")
             return []
-        stage = self._complete_stage(step)
-        parts = None
-        if stage is None:
-            parts = list_parts()
-            if not parts:
-                self.mark(step)
-                self._notify(f"{step}:empty")
-                return []
-            stage = f"{self.path}/stage-{step}-{uuid.uuid4().hex[:8]}"
-            self._made_here.append(stage)
-            table._write(build(parts), stage, "errorifexists", compression)
-            self._notify(f"{step}:staged")
-        staged = self.spark.read.schema(table.file_schema).option("basePath", stage).parquet(stage)
-        if parts is None:
-            parts = sorted(tuple(r) for r in staged.select(*table.partitions).distinct().collect())
-        table._write(table._ordered(staged), table.root, "overwrite", compression, dynamic=True)
-        self._notify(f"{step}:published")
+        parts = list_parts()
+        if parts:
+            table.publish(self.spark, lambda base: build(parts, base), parts, name, compression, lambda: self._notify(f"{step}:staged"))
+            self._notify(f"{step}:published")
         self.mark(step)
-        self._notify(f"{step}:done")
-        if stage in self._made_here:
-            files.delete(self.spark, stage)
+        self._notify(f"{step}:done" if parts else f"{step}:empty")
         return parts
 
 

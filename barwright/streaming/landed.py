@@ -3,13 +3,14 @@
 Sources are file streams with explicit schemas; every job keeps its progress
 in a checkpoint folder. Jobs that maintain tables write each micro-batch with
 ``foreachBatch`` through the same journaled upserts as the batch jobs, keyed
-by the micro-batch id: a batch replayed after a restart finds its finished
+by the checkpoint's own name and the micro-batch id: a batch replayed after a restart finds its finished
 steps and changes nothing, and the last-arrival order stored with every bar
 keeps an older arrival from overwriting a newer one, whatever the batch order.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from barwright.operators.bars import resample
 from barwright.operators.sessions import VWAP_COLUMNS, compute_session_vwap, vwap_input
 from barwright.plans.ingest import upsert_landed
 from barwright.schema import FETCH_REQUESTS_SCHEMA, LANDED_SCHEMA
+from barwright.sources import files
 from barwright.sources.store import Journal, PartitionedTable, bar_store, last_arrival_wins, vwap_table
 
 
@@ -36,6 +38,14 @@ def request_stream(spark: SparkSession, requests_dir: str, max_files_per_trigger
     return reader.parquet(requests_dir)
 
 
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that lasts as long as the checkpoint, so that its batches are told from those of any other stream."""
+    folder = f"{checkpoint.rstrip('/')}-name"
+    if not files.list_files(spark, folder):
+        files.touch(spark, f"{folder}/stream-{uuid.uuid4().hex[:12]}")
+    return files.list_files(spark, folder)[0]
+
+
 def _run(writer, available_now: bool = True, timeout_s: float | None = None):
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -56,9 +66,11 @@ def stream_ingest(
 ):
     """Ingest landed files as they arrive: validate, quarantine, upsert, rebuild 3H."""
 
+    name = stream_name(spark, checkpoint)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         upsert_landed(
-            batch.sparkSession, batch, instruments, store_root, f"stream-{batch_id}",
+            batch.sparkSession, batch, instruments, store_root, f"{name}-{batch_id}",
             quarantine_root=quarantine_root,
         )
 
@@ -131,8 +143,10 @@ def stream_latest_timestamps(
     )
     table = latest_table(out_root)
 
+    name = stream_name(spark, checkpoint)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, Journal(batch.sparkSession, out_root, f"stream-{batch_id}"), "latest")
+        table.upsert(batch, Journal(batch.sparkSession, out_root, f"{name}-{batch_id}"), "latest")
 
     writer = state.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -154,10 +168,12 @@ def stream_resample_hourly(
     minutes = bar_store(f"{out_root}/minutes")
     hourly = bar_store(f"{out_root}/hourly")
 
+    name = stream_name(spark, checkpoint)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert_landed(s, batch, instruments, minutes.root, f"stream-{batch_id}", timeframes=("1m",), derive=False)
-        journal = Journal(s, hourly.root, f"stream-{batch_id}")
+        upsert_landed(s, batch, instruments, minutes.root, f"{name}-{batch_id}", timeframes=("1m",), derive=False)
+        journal = Journal(s, hourly.root, f"{name}-{batch_id}")
         if journal.done("hourly"):
             return
         typed = landed_ops.normalize_bars(landed_ops.accepted(batch, instruments).where(F.col("timeframe") == "1m"))
@@ -195,10 +211,12 @@ def stream_session_vwap(
     store = bar_store(store_root)
     table = vwap_table(vwap_root)
 
+    name = stream_name(spark, checkpoint)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert_landed(s, batch, futures, store_root, f"stream-{batch_id}", timeframes=("1m",), derive=False)
-        journal = Journal(s, vwap_root, f"stream-{batch_id}")
+        upsert_landed(s, batch, futures, store_root, f"{name}-{batch_id}", timeframes=("1m",), derive=False)
+        journal = Journal(s, vwap_root, f"{name}-{batch_id}")
         if journal.done("vwap"):
             return
         typed = landed_ops.normalize_bars(landed_ops.accepted(batch, futures).where(F.col("timeframe") == "1m"))
@@ -258,11 +276,13 @@ def stream_paging_monitor(
         F.count(F.lit(1)).alias("_rows"), F.min("page").alias("_min_page"), F.max("page").alias("_max_page")
     )
 
+    name = stream_name(spark, checkpoint)
+
     def each_dates(batch: DataFrame, batch_id: int) -> None:
-        dates.upsert(batch, Journal(batch.sparkSession, dates.root, f"stream-{batch_id}"), "dates")
+        dates.upsert(batch, Journal(batch.sparkSession, dates.root, f"{name}-{batch_id}"), "dates")
 
     def each_requests(batch: DataFrame, batch_id: int) -> None:
-        requests.upsert(batch, Journal(batch.sparkSession, requests.root, f"stream-{batch_id}"), "requests")
+        requests.upsert(batch, Journal(batch.sparkSession, requests.root, f"{name}-{batch_id}"), "requests")
 
     q1 = _run(
         stats.writeStream.outputMode("update").foreachBatch(each_dates).option("checkpointLocation", f"{checkpoint}/dates"),

@@ -1,10 +1,10 @@
 """Store layout, keyed upserts, compaction, CSV export and plan shape."""
 
 import datetime as dt
-import os
 import uuid
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwright.plans import ingest, jobs
@@ -13,6 +13,7 @@ from barwright.schema import BAR_SCHEMA, LANDED_SCHEMA, SETUPS_SCHEMA
 from barwright.sources import files
 from barwright.sources.export import export_csv, read_csv
 from barwright.sources.store import Journal, bar_store, last_arrival_wins
+from barwright.streaming.landed import stream_name
 
 UTC = dt.timezone.utc
 
@@ -71,12 +72,12 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     root = fresh(spark, "touched") + "/store"
     base = stored(spark, [("2024-01-15 09:00:00", "A", "1"), ("2024-02-15 09:00:00", "A", "2")])
     store = ingest.seed_store(base, root)
-    feb = os.path.join(root.removeprefix("file:"), "timeframe=1H", "period=2024-02")
-    before = sorted(os.listdir(feb))
+    before = store.current(spark).folders
     incoming = landed(spark, [("2024-01-15 10:00:00", "A", 3.0, "2024-03-01 00:00:00", 1)])
     instruments = spark.createDataFrame([("A", "index")], "symbol string, kind string")
     ingest.upsert_landed(spark, incoming, instruments, root, "b1", derive=False)
-    assert sorted(os.listdir(feb)) == before
+    after = store.current(spark).folders
+    assert after[("1H", "2024-02")] == before[("1H", "2024-02")] and after[("1H", "2024-01")] != before[("1H", "2024-01")]
     assert store.read(spark).count() == 3
 
 
@@ -120,6 +121,64 @@ def test_journal_skips_finished_steps(spark):
     assert events[-1] == "bars:skipped"
 
 
+class Stopped(RuntimeError):
+    pass
+
+
+def one_row_upsert(spark, root, day, batch, stop=None):
+    def hook(seen):
+        if seen == stop:
+            raise Stopped(seen)
+
+    store = bar_store(root)
+    incoming = store.add_partition_columns(stored(spark, [(f"2024-01-{day} 09:00:00", "A", "5")]))
+    store.upsert(incoming, Journal(spark, root, batch, hook), "bars", order=last_arrival_wins())
+    return sorted(r.timestamp.day for r in store.read(spark).collect())
+
+
+@pytest.mark.parametrize("stop", ["bars:staged", "bars:published"])
+@pytest.mark.parametrize("restart", ["same", "new"])
+def test_a_stopped_upsert_loses_nothing_under_any_batch_name(spark, stop, restart):
+    root = fresh(spark, "stops") + "/store"
+    ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1")]), root)
+    with pytest.raises(Stopped):
+        one_row_upsert(spark, root, 16, "same", stop)
+    assert 15 in [r.timestamp.day for r in bar_store(root).read(spark).collect()]
+    assert one_row_upsert(spark, root, 16, restart) == [15, 16]
+
+
+def test_an_old_batch_resumed_later_keeps_newer_rows(spark):
+    root = fresh(spark, "old-batch") + "/store"
+    ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1")]), root)
+    with pytest.raises(Stopped):
+        one_row_upsert(spark, root, 16, "a", "bars:staged")
+    one_row_upsert(spark, root, 17, "b")
+    assert one_row_upsert(spark, root, 16, "a") == [15, 16, 17]
+
+
+def test_a_half_written_switch_is_ignored(spark):
+    root = fresh(spark, "half") + "/store"
+    store = ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1")]), root)
+    assert files.create_text(spark, f"{root}/_switches/{store.current(spark).number + 1:012d}", '{"step": "x", "fold')
+    assert store.read(spark).count() == 1
+    assert one_row_upsert(spark, root, 16, "a") == [15, 16]
+
+
+def test_a_month_that_becomes_empty_is_gone(spark):
+    root = fresh(spark, "emptied") + "/store"
+    store = ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1"), ("2024-02-15 09:00:00", "A", "1")]), root)
+    groups = spark.createDataFrame([("A",)], "symbol string")
+    nothing = spark.createDataFrame([], BAR_SCHEMA)
+    store.upsert(nothing, Journal(spark, root, "b"), "bars", replace_groups=groups, extra_parts=[("1H", "2024-01")])
+    assert [r.timestamp.month for r in store.read(spark).collect()] == [2]
+
+
+def test_streams_have_names_of_their_own(spark):
+    root = fresh(spark, "names")
+    first = stream_name(spark, f"{root}/one")
+    assert stream_name(spark, f"{root}/one") == first != stream_name(spark, f"{root}/two")
+
+
 def test_export_csv_round_trip_with_awkward_text(spark):
     # Made-up labelled setups with commas, quotes, line breaks, spaces and NULL vs empty text.
     rows = [
