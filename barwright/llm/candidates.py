@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barwright.llm.tables import stored
 
 Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Narrow = Callable[[DataFrame], DataFrame]
 
 
 def _leaders(indexed: DataFrame, count: int) -> DataFrame:
@@ -21,7 +22,15 @@ def _leaders(indexed: DataFrame, count: int) -> DataFrame:
     return indexed.withColumn("place", place).where(F.col("place") <= count).groupBy("bucket").agg(F.collect_set("item").alias("leaders"))
 
 
-def similar_pairs(spark: SparkSession, members: DataFrame, texts: Callable[[DataFrame], DataFrame], compare: Compare, threshold: float, index: DataFrame | None = None) -> DataFrame:
+def similar_pairs(
+    spark: SparkSession,
+    members: DataFrame,
+    texts: Callable[[DataFrame], DataFrame],
+    compare: Compare,
+    threshold: float,
+    index: DataFrame | None = None,
+    narrow: Narrow | None = None,
+) -> DataFrame:
     """Return the links (a, b, similarity) found among items that share a bucket; a < b.
 
     ``members`` has (item, bucket, indexed); a bucket's members are compared
@@ -34,7 +43,9 @@ def similar_pairs(spark: SparkSession, members: DataFrame, texts: Callable[[Data
     similar to a leader is done; the others go on to a next round among
     themselves with eight times as many leaders, until every bucket is
     resolved. A large bucket of copies thus costs two comparisons a member, and
-    members unlike each other are all compared in the end.
+    members unlike each other are all compared in the end. To spare these,
+    ``narrow`` may turn the (item, text) of what the first round leaves into
+    members of finer buckets, in which any two similar items still meet.
     """
     compared, held, count = None, None, 2
     while True:
@@ -60,6 +71,10 @@ def similar_pairs(spark: SparkSession, members: DataFrame, texts: Callable[[Data
         done = stored(spark, faced.join(tied, ["item", "leader"]).select("bucket", "item").distinct(), "done")
         rest = met.where(~F.array_contains("leaders", F.col("item"))).select("item", "bucket", "indexed")
         members = stored(spark, rest.join(done, ["bucket", "item"], "left_anti"), "members")
+        if narrow is not None:
+            crowded = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
+            left_over = members.join(crowded, "bucket", "left_semi").select("item").distinct()
+            members, narrow = stored(spark, narrow(held.join(left_over, "item", "left_semi")), "narrowed"), None
         count, index = count * 8, None
     if compared is None:
         return spark.createDataFrame([], "a long, b long, similarity double")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.candidates import similar_pairs
@@ -128,6 +128,41 @@ def _overlaps(width: int):
     return run
 
 
+def _numbered(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                keys, docs = shingles(words(part.column("text"), fold_case=True), width)
+                keys, docs, weights = weighted_sets(keys, docs)
+                sizes = np.bincount(docs, weights, part.num_rows).astype(np.int64)
+                place = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+                keys, docs = np.repeat(keys, weights), np.repeat(docs, weights)
+                token = mix(keys + mix(place.astype(np.uint64))).view(np.int64)
+                yield pa.record_batch([part.column("item").take(pa.array(docs)), pa.array(token), pa.array(sizes[docs])], names=["item", "bucket", "size"])
+
+    return run
+
+
+def rare_shingles(spark: SparkSession, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Bucket texts (item, text) by their rarest shingles, so that similar texts still meet.
+
+    Numbering a shingle's occurrences turns the multiset into a set. With all
+    sets in one order, rarest first, two sets of similarity t meet within the
+    first 1 - t of the larger and the first 1 - 2t / (1 + t) of the smaller:
+    otherwise too many of their members would differ. Only the latter are
+    indexed. Texts that have many shingles of their own meet nobody, however
+    much else they share.
+    """
+    tokens = stored(spark, texts.mapInArrow(_numbered(width), "item long, bucket long, size long"), "shingles")
+    shared = tokens.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("item")
+    place = F.row_number().over(own.orderBy("texts", "bucket")) + F.col("size") - F.count("*").over(own)  # after those of no other text
+    looked_up = F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1
+    indexed = F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-6) + 1
+    placed = tokens.join(shared, "bucket").withColumn("place", place).where(F.col("place") <= looked_up)
+    return placed.select("item", "bucket", (F.col("place") <= indexed).alias("indexed"))
+
+
 def _texts_of(docs: DataFrame, needed: DataFrame) -> DataFrame:
     return docs.withColumnRenamed("doc_id", "item").join(needed, "item", "left_semi").dropDuplicates(["item"])
 
@@ -155,7 +190,7 @@ def near_duplicates(
     first = stored(spark, signed.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "texts")
     texts = signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     members = texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("bucket"), F.lit(True).alias("indexed"))
-    links = similar_pairs(spark, members, lambda needed: _texts_of(docs, needed), _overlaps(width), threshold)
+    links = similar_pairs(spark, members, lambda needed: _texts_of(docs, needed), _overlaps(width), threshold, narrow=lambda rest: rare_shingles(spark, rest, width, threshold))
     classes = components(spark, links)
     either = links.select("a", "similarity").union(links.select("b", "similarity"))
     counts = either.groupBy(F.col("a").alias("first_id")).agg(F.count("*").alias("n_links"), F.max("similarity").alias("best"))
