@@ -19,7 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.timecols import SESSION_OPEN_HOUR, SESSION_ZONE, local_date, local_hour
+from barwright.functions.timecols import (
+    MICROS_PER_DAY,
+    MICROS_PER_SECOND,
+    SESSION_OPEN_HOUR,
+    SESSION_ZONE,
+    local_date,
+    local_hour,
+    micros,
+    wall_micros,
+)
 
 VWAP_COLUMNS = ["timestamp", "symbol", "session_date", "vwap", "upper_1", "lower_1", "upper_2", "lower_2"]
 _UNIT = "0.00001"
@@ -187,3 +196,42 @@ def session_ohlcv(bars: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
     )
+
+
+BANDS = ("upper_1", "lower_1", "upper_2", "lower_2")
+
+
+def band_touches(bars: DataFrame) -> DataFrame:
+    """Minutes at which a close moves out of a VWAP band or back in.
+
+    Each bar is held against the bands of its own minute, and compared with the
+    previous priced bar of the session; a session's first bar gives no row.
+    Closes come along through the VWAP computation, so bars are read once.
+    """
+    priced = vwap_from_sums(running_sums(vwap_input(bars)), keep=("close",)).where(F.col("vwap").isNotNull())
+    before = Window.partitionBy("symbol", "session_date").orderBy("timestamp")
+    beyond = [F.col("close") > F.col(b) if b.startswith("upper") else F.col("close") < F.col(b) for b in BANDS]
+    changes = [F.struct(F.lit(b).alias("band"), now.alias("now"), F.lag(now).over(before).alias("was")) for b, now in zip(BANDS, beyond)]
+    rows = priced.select("symbol", "timestamp", "session_date", "close", F.array(*changes).alias("changes"))
+    return rows.select("symbol", "timestamp", "session_date", "close", F.inline("changes")).where("now != was").select(
+        "symbol", "timestamp", "session_date", "band", F.when(F.col("now"), "out").otherwise("in").alias("move"), "close"
+    )
+
+
+def session_gaps(series: DataFrame, zone: str = SESSION_ZONE, open_hour: int = SESSION_OPEN_HOUR) -> DataFrame:
+    """Runs of minutes without a bar, from the session's opening to its last bar.
+
+    ``series`` has (series, timestamp). A minute counts as present whatever its
+    bar's values are. Windows hold one session of one series.
+    """
+    minute_us = 60 * MICROS_PER_SECOND
+    found = series.where(local_hour("timestamp", zone) >= open_hour).withColumn("session_date", local_date("timestamp", zone))
+    found = found.withColumn("_minute", F.floor(micros("timestamp") / minute_us))
+    into_day = F.floor(F.pmod(wall_micros("timestamp", zone), F.lit(MICROS_PER_DAY)) / minute_us)
+    before_open = F.col("_minute") - into_day + open_hour * 60 - 1
+    session = Window.partitionBy("series", "session_date").orderBy("_minute")
+    gaps = found.withColumn("_last", F.coalesce(F.lag("_minute").over(session), before_open))
+    missing = F.col("_minute") - F.col("_last") - 1
+    return gaps.where(missing > 0).select(
+        "series", "session_date", F.timestamp_micros((F.col("_last") + 1) * minute_us).alias("gap_start"), missing.alias("missing_minutes")
+    )

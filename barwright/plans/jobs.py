@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, tables_dir)``: ``tables_dir`` holds the input tables as
 ``<name>.parquet`` (``stored_bars``, ``landed_bars``, ``fetch_requests``,
-``instruments``, ``labelled_setups``, ``timeframes``). Report jobs return a
+``instruments``, ``labelled_setups``, ``timeframes``, ``contract_bars``). Report jobs return a
 lazy DataFrame. Jobs that maintain tables (ingest, VWAP, layout, compaction,
 export) create a fresh store under the shared work folder
 (``spark.checkpoint.dir``), seed it from ``stored_bars``, run, and return what
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators import bars as bar_ops
+from barwright.operators import contracts, fetching
 from barwright.operators import instruments as inst_ops
 from barwright.operators import landed as landed_ops
 from barwright.operators import quality, sessions, setups
@@ -170,6 +171,30 @@ def session_vwap(spark, tables_dir):
     return sessions.session_vwap(_stored(spark, tables_dir))
 
 
+def vwap_band_touches(spark, tables_dir):
+    """Closes that cross a session VWAP band, as candidates for setup labelling."""
+    return sessions.band_touches(_stored(spark, tables_dir))
+
+
+def session_gaps(spark, tables_dir):
+    """Missing minutes of every stored minute series and every recorded contract."""
+    minutes = _stored(spark, tables_dir).where(F.col("timeframe") == "1m").select(F.col("symbol").alias("series"), "timestamp")
+    recorded = read_table(spark, tables_dir, "contract_bars")
+    named = recorded.select(F.concat("symbol", F.lit(" "), "contract_month").alias("series"), "timestamp")
+    return sessions.session_gaps(minutes.unionByName(named))
+
+
+def contract_roll_calendar(spark, tables_dir, as_of=STORE_AS_OF, roll_day=20):
+    """Roll date and last bars of every contract that has rolled."""
+    return contracts.roll_calendar(read_table(spark, tables_dir, "contract_bars"), as_of, roll_day)
+
+
+def next_fetch_plan(spark, tables_dir, as_of=STORE_AS_OF):
+    """How many history pages the next collector run needs per series."""
+    instruments, timeframes = (read_table(spark, tables_dir, t) for t in ("instruments", "timeframes"))
+    return fetching.next_fetch_plan(_stored(spark, tables_dir), instruments, timeframes, as_of)
+
+
 def session_final_vwap(spark, tables_dir):
     return sessions.session_final_vwap(_stored(spark, tables_dir))
 

@@ -126,6 +126,16 @@ TIMEFRAMES_SCHEMA = T.StructType(
     ]
 )
 
+CONTRACT_BARS_SCHEMA = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType(), True),
+        T.StructField("symbol", T.StringType(), True),
+        T.StructField("contract_month", T.StringType(), True),
+        *[T.StructField(c, PRICE, True) for c in PRICE_COLUMNS],
+        T.StructField("volume", T.LongType(), True),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "stored_bars": BAR_SCHEMA,
     "landed_bars": LANDED_SCHEMA,
@@ -133,6 +143,7 @@ TABLE_SCHEMAS = {
     "instruments": INSTRUMENTS_SCHEMA,
     "labelled_setups": SETUPS_SCHEMA,
     "timeframes": TIMEFRAMES_SCHEMA,
+    "contract_bars": CONTRACT_BARS_SCHEMA,
 }
 
 # Timeframe labels the vendor delivers; 3H is derived from 1H by resampling.

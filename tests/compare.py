@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("stored_bars", "landed_bars", "fetch_requests", "instruments", "labelled_setups", "timeframes")
+TABLES = ("stored_bars", "landed_bars", "fetch_requests", "instruments", "labelled_setups", "timeframes", "contract_bars")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
