@@ -14,12 +14,18 @@ Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Narrow = Callable[[DataFrame], DataFrame]
 
 
-def _leaders(indexed: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` indexed items of every bucket, with which its members are compared."""
-    if count == 2:
+def _leaders(indexed: DataFrame, count: int, links: DataFrame | None) -> DataFrame:
+    """Up to ``count`` indexed items of every bucket, with which its members are compared.
+
+    Once links are known, the items with most of them lead: what links to
+    several others may be the text that all of them were made from.
+    """
+    if links is None:
         return indexed.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).select("bucket", F.array_distinct(F.array("low", "high")).alias("leaders"))
-    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("item"))
-    return indexed.withColumn("place", place).where(F.col("place") <= count).groupBy("bucket").agg(F.collect_set("item").alias("leaders"))
+    degrees = links.groupBy("item").agg(F.count("*").alias("degree"))
+    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.coalesce("degree", F.lit(0)).desc(), "item"))
+    placed = indexed.select("bucket", "item").join(degrees, "item", "left").withColumn("place", place).where(F.col("place") <= count)
+    return placed.groupBy("bucket").agg(F.collect_set("item").alias("leaders"))
 
 
 def similar_pairs(
@@ -40,23 +46,26 @@ def similar_pairs(
     (a, b, similarity).
 
     In each bucket the smallest and the largest indexed item lead. A member
-    similar to a leader is done; the others go on to a next round among
-    themselves with eight times as many leaders, until every bucket is
-    resolved. A large bucket of copies thus costs two comparisons a member, and
-    members unlike each other are all compared in the end. To spare these,
+    similar to a leader has found its group and searches no further. The others
+    go on to meet eight times as many leaders, drawn from all that have not led
+    yet, until each has found a group or met every indexed item. A large bucket
+    of copies thus costs two comparisons a member, and a member unlike all
+    others is compared with all of them in the end. To spare these,
     ``narrow`` may turn the (item, text) of what the first round leaves into
     members of finer buckets, in which any two similar items still meet.
     """
-    compared, held, count = None, None, 2
+    members = members.withColumn("searching", F.lit(True))
+    compared, held, tied, count = None, None, None, 2
     while True:
-        leaders = stored(spark, _leaders(members.where("indexed") if index is None else index, count), "leaders")
+        first = compared is None
+        leaders = stored(spark, _leaders(members.where("indexed") if index is None else index, count, tied), "leaders")
         alone = (F.size("leaders") == 1) & (F.col("leaders")[0] == F.col("item"))
         met = stored(spark, members.join(leaders, "bucket").where(~alone), "met")
         if met.isEmpty():
             break
-        faced = met.select("bucket", "item", F.explode("leaders").alias("leader")).where("item != leader")
+        faced = met.where("searching").select("bucket", "item", F.explode("leaders").alias("leader")).where("item != leader")
         pairs = faced.select(F.least("item", "leader").alias("a"), F.greatest("item", "leader").alias("b")).distinct()
-        if compared is not None:
+        if not first:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(spark, pairs, "pairs")
         if held is None:  # later rounds compare some of the same items
@@ -65,17 +74,23 @@ def similar_pairs(
         left, right = (held.select(F.col("item").alias(end), F.col("text").alias(name)) for end, name in (("a", "left_text"), ("b", "right_text")))
         new = pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long, similarity double")
         new = stored(spark, new, "compared")
-        compared = new if compared is None else compared.union(new)
+        compared = new if first else compared.union(new)
         close = compared.where(F.col("similarity") >= threshold)
         tied = close.selectExpr("a AS item", "b AS leader").union(close.selectExpr("b", "a"))
-        done = stored(spark, faced.join(tied, ["item", "leader"]).select("bucket", "item").distinct(), "done")
-        rest = met.where(~F.array_contains("leaders", F.col("item"))).select("item", "bucket", "indexed")
-        members = stored(spark, rest.join(done, ["bucket", "item"], "left_anti"), "members")
-        if narrow is not None:
-            crowded = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-            left_over = members.join(crowded, "bucket", "left_semi").select("item").distinct()
-            members, narrow = stored(spark, narrow(held.join(left_over, "item", "left_semi")), "narrowed"), None
-        count, index = count * 8, None
+        done = faced.join(tied, ["item", "leader"]).select("bucket", "item").distinct().withColumn("done", F.lit(True))
+        led = F.array_contains("leaders", F.col("item"))
+        searching = F.col("searching") & F.col("done").isNull()
+        if first:  # all members have met the leaders, which therefore have met all members
+            searching &= ~led
+        left_over = met.join(done, ["bucket", "item"], "left").select("bucket", "item", (F.col("indexed") & ~led).alias("indexed"), searching.alias("searching"))
+        left_over = stored(spark, left_over.where("indexed OR searching"), "left-over")
+        is_open = left_over.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.max("searching").alias("any")).where("any AND low < high")
+        members = stored(spark, left_over.join(is_open, "bucket", "left_semi"), "members")
+        if narrow is not None and not members.isEmpty():
+            items = stored(spark, members.groupBy("item").agg(F.max("searching").alias("searching")), "items")
+            finer = narrow(held.join(items, "item", "left_semi")).join(items, "item").where("indexed OR searching")
+            members = stored(spark, finer, "narrowed")
+        count, index, narrow = count * 8, None, None
     if compared is None:
         return spark.createDataFrame([], "a long, b long, similarity double")
     return compared.where(F.col("similarity") >= threshold)

@@ -57,6 +57,25 @@ def test_near_duplicates_against_all_pairs(spark):
     assert near_dedup.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_copies_alike_only_through_their_original(spark):
+    random = np.random.default_rng(8)
+    original = made_up_text(random, 200).split()
+    line = "".join(random.choice(list("abcdefghij"), 150))
+    texts, lines = [], []
+    for k in range(60):
+        words, letters = list(original), list(line)
+        for part in range(4 if k != 30 else 0):  # the original is neither first nor last
+            words[5 + 50 * part + random.integers(0, 40)] = f"new{k}-{part}"
+        for part in range(2 if k != 30 else 0):
+            letters[75 * part + random.integers(0, 75)] = "XYZ"[k % 3]
+        texts.append(" ".join(words))
+        lines.append("".join(letters))
+    classes = near_dedup.near_duplicates(spark, documents(spark, texts)).collect()
+    assert {r.class_id for r in classes} == {0}
+    repeats = line_dedup.repeated_lines(spark, documents(spark, lines)).collect()
+    assert {r.doc_id for r in repeats} == set(range(1, 60)) and {r.first_doc for r in repeats} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(spark, links).collect()} == {**dict.fromkeys(range(1, 41), 1), 100: 100, 101: 100}
