@@ -8,7 +8,7 @@ and stored under the index symbol.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,30 @@ from barwright.schema import VWAP_SCHEMA
 from barwright.sources.store import Journal, PartitionedTable, vwap_table
 
 
-def index_volume_map(instruments: DataFrame, indices: Sequence[str] | None = None) -> DataFrame:
-    """(index symbol, volume symbol) pairs of every index with a volume symbol."""
-    m = instruments.where((F.col("kind") == "index") & F.col("volume_symbol").isNotNull())
+def index_volume_map(
+    instruments: DataFrame, indices: Sequence[str] | None = None, volume_symbols: Mapping[str, str] | None = None
+) -> DataFrame:
+    """(index symbol, volume symbol) pairs of every index with a volume symbol.
+
+    ``volume_symbols`` names another volume symbol for some indices.
+    """
+    source = F.col("volume_symbol")
+    for index, chosen in (volume_symbols or {}).items():
+        source = F.when(F.col("symbol") == index, F.lit(chosen)).otherwise(source)
+    m = instruments.where(F.col("kind") == "index")
     if indices is not None:
         m = m.where(F.col("symbol").isin(list(indices)))
-    return m.select(F.col("symbol").alias("_index"), F.col("volume_symbol").alias("_source"))
+    return m.select(F.col("symbol").alias("_index"), source.alias("_source")).where("_source IS NOT NULL")
 
 
-def index_vwap(bars: DataFrame, instruments: DataFrame, indices: Sequence[str] | None = None) -> DataFrame:
+def index_vwap(
+    bars: DataFrame,
+    instruments: DataFrame,
+    indices: Sequence[str] | None = None,
+    volume_symbols: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Session VWAP rows of each index, computed from its volume symbol's bars."""
-    pairs = index_volume_map(instruments, indices)
+    pairs = index_volume_map(instruments, indices, volume_symbols)
     src = vwap_input(bars).join(pairs, F.col("symbol") == F.col("_source"), "inner")
     relabelled = src.withColumn("symbol", F.col("_index")).drop("_index", "_source")
     return compute_session_vwap(relabelled).select(*VWAP_COLUMNS)
@@ -50,11 +63,13 @@ def backfill_vwap(
     vwap_root: str,
     indices: Sequence[str] | None = None,
     batch_id: str | None = None,
+    volume_symbols: Mapping[str, str] | None = None,
 ) -> PartitionedTable:
     """Compute VWAP over all 1m history of each index's volume symbol and upsert
-    it on (timestamp, symbol); with no input rows nothing is written."""
+    it on (timestamp, symbol); with no input rows nothing is written.
+    ``volume_symbols`` names another volume symbol for some indices."""
     table = ensure_vwap_table(spark, vwap_root)
-    rows = index_vwap(bars, instruments, indices)
+    rows = index_vwap(bars, instruments, indices, volume_symbols)
     journal = Journal(spark, vwap_root, batch_id or f"vwap-{uuid.uuid4().hex[:12]}")
     table.upsert(rows, journal, "vwap")
     return table

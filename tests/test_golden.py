@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwright.operators import bars as bar_ops
 from barwright.operators import instruments as inst_ops
 from barwright.operators import quality, sessions
+from barwright.plans import vwap
 from barwright.schema import BAR_SCHEMA
 
 UTC = dt.timezone.utc
@@ -165,3 +166,13 @@ def test_edge_bars_short_series(spark):
 def test_null_counts_on_empty_table(spark):
     r = quality.null_counts(spark.createDataFrame([], BAR_SCHEMA)).collect()
     assert len(r) == 1 and all(v == 0 for v in r[0])
+
+
+def test_index_vwap_from_a_chosen_volume_symbol(spark):
+    instruments = spark.createDataFrame(
+        [("IDX", "index", "FUT"), ("OTHER", "index", None), ("FUT", "future", None)], "symbol string, kind string, volume_symbol string"
+    )
+    pairs = {tuple(r) for r in vwap.index_volume_map(instruments).collect()}
+    assert pairs == {("IDX", "FUT")}
+    chosen = vwap.index_volume_map(instruments, volume_symbols={"IDX": "MICRO", "OTHER": "FUT"})
+    assert {tuple(r) for r in chosen.collect()} == {("IDX", "MICRO"), ("OTHER", "FUT")}
