@@ -103,6 +103,16 @@ def derive_3h(store: PartitionedTable, periods: Sequence[str], journal: Journal,
     store.replace_partitions(build, parts, journal, step)
 
 
+def store_resampled(spark: SparkSession, store_root: str, source: str, target: str, batch_id: str) -> None:
+    """Resample the store's ``source`` bars to ``target`` and upsert the result.
+
+    Stored ``target`` bars of the same time are replaced; others stay.
+    """
+    store = bar_store(store_root)
+    derived = bar_ops.resample(store.read(spark), source, target)
+    store.upsert(derived, Journal(spark, store_root, batch_id), f"resample-{source}-{target}")
+
+
 def upsert_landed(
     spark: SparkSession,
     landed: DataFrame,

@@ -68,6 +68,20 @@ def test_upsert_last_arrival_wins_and_nulls_replace(spark):
     assert store.read(spark).where("symbol = 'A' and close = 106").count() == 1
 
 
+def test_any_resampled_timeframe_can_be_stored(spark):
+    root = fresh(spark, "resampled") + "/store"
+    rows = [("2024-01-15 09:00:00", "A", "100"), ("2024-01-15 10:00:00", "A", "101"), ("2024-01-16 10:00:00", "A", "102")]
+    store = ingest.seed_store(stored(spark, rows), root)
+    ingest.store_resampled(spark, root, "1H", "1D", "first")
+    later = landed(spark, [("2024-01-15 11:00:00", "A", 105.0, "2024-01-16 00:00:00", 1)])
+    instruments = spark.createDataFrame([("A", "index")], "symbol string, kind string")
+    ingest.upsert_landed(spark, later, instruments, root, "hours", derive=False)
+    ingest.store_resampled(spark, root, "1H", "1D", "second")
+    got = {(r.timeframe, r.timestamp.astimezone(UTC).day): (r.close, r.volume) for r in store.read(spark).where("timeframe = '1D'").collect()}
+    assert got == {("1D", 15): (D("105.00000"), 3), ("1D", 16): (D("102.00000"), 1)}
+    assert store.read(spark).where("timeframe = '1H'").count() == 4
+
+
 def test_upsert_rewrites_only_touched_partitions(spark):
     root = fresh(spark, "touched") + "/store"
     base = stored(spark, [("2024-01-15 09:00:00", "A", "1"), ("2024-02-15 09:00:00", "A", "2")])
