@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.candidates import similar_pairs
 from barwright.llm.graph import components
+from barwright.llm.near_dedup import overlaps
 from barwright.llm.tables import stored
 
 #: Pairs whose edit distances are computed side by side.
@@ -163,16 +164,34 @@ def line_report(spark: SparkSession, docs: DataFrame, **settings) -> DataFrame:
     return docs.select("doc_id", count.alias("n_lines")).join(found, "doc_id", "left").fillna(0, ["n_repeated", "n_links"])
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, *, most: float = 0.5, **settings) -> DataFrame:
+def _copies(spark: SparkSession, docs: DataFrame, cut: DataFrame, found: DataFrame, alike: float, width: int) -> DataFrame:
+    """Documents (_copy) at least ``alike`` to what is left of the earlier document that most of their repeats come from."""
+    shared = found.where("first_doc < doc_id").groupBy("doc_id", "first_doc").agg(F.sum("length").alias("shared"))
+    pairs = stored(spark, shared.groupBy("doc_id").agg(F.max_by("first_doc", F.struct("shared", -F.col("first_doc"))).alias("b")).withColumnRenamed("doc_id", "a"), "sources")
+    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text"))
+    right = cut.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text")).join(pairs.select("b").distinct(), "b", "left_semi")
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text").mapInArrow(overlaps(width), "a long, b long, similarity double")
+    copies = stored(spark, compared.groupBy("a", "b").agg(F.min("similarity").alias("similarity")).where(F.col("similarity") >= alike), "copies")
+    return copies.join(copies.select(F.col("a").alias("b")), "b", "left_anti").select(F.col("a").alias("_copy"))
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, *, alike: float = 0.8, width: int = 5, **settings) -> DataFrame:
     """Drop repeated lines from the texts; all other columns stay.
 
-    A document with more than the share ``most`` of its characters in repeated
-    lines is a copy of others rather than a text with shared passages. It is
-    left whole, for document deduplication to decide about.
+    Only a near copy of one earlier document is left whole, for document
+    deduplication to drop: cut, it would leave scraps that no longer resemble
+    anything. It has to be at least ``alike``, by shingles of ``width`` words,
+    to what is left of the earlier document, which must not be such a copy
+    itself. With the same settings, deduplication then finds the two alike.
     """
-    found = repeated_lines(spark, docs, **settings).groupBy("doc_id").agg(F.collect_set("place").alias("_repeats"), F.sum("length").alias("_repeated"))
-    found = stored(spark, found.withColumnRenamed("doc_id", "_doc"), "repeats")
-    joined = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
+    found = stored(spark, repeated_lines(spark, docs, **settings), "repeated")
+    repeats = stored(spark, found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("place").alias("_repeats")), "repeats")
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("_repeats", k)), "\n")
-    text = F.when(F.col("_repeated") <= most * F.length("text"), kept).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+    def cut(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+        joined = docs.join(repeats, F.col("doc_id") == F.col("_doc"), "left")
+        text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept)
+        return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+    copies = stored(spark, _copies(spark, docs, cut(docs, repeats), found, alike, width), "whole")
+    return cut(docs, repeats.join(copies, F.col("_doc") == F.col("_copy"), "left_anti"))

@@ -109,7 +109,9 @@ def _signed(width: int, bands: int, rows: int):
     return run
 
 
-def _overlaps(width: int):
+def overlaps(width: int):
+    """Turn batches of (a, b, left_text, right_text) into (a, b, similarity): the weighted Jaccard similarity of their shingles."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "left_text"):
@@ -190,7 +192,7 @@ def near_duplicates(
     first = stored(spark, signed.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "texts")
     texts = signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     members = texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("bucket"), F.lit(True).alias("indexed"))
-    links = similar_pairs(spark, members, lambda needed: _texts_of(docs, needed), _overlaps(width), threshold, narrow=lambda rest: rare_shingles(spark, rest, width, threshold))
+    links = similar_pairs(spark, members, lambda needed: _texts_of(docs, needed), overlaps(width), threshold, narrow=lambda rest: rare_shingles(spark, rest, width, threshold))
     classes = components(spark, links)
     either = links.select("a", "similarity").union(links.select("b", "similarity"))
     counts = either.groupBy(F.col("a").alias("first_id")).agg(F.count("*").alias("n_links"), F.max("similarity").alias("best"))

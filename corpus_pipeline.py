@@ -25,7 +25,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that repeat earlier ones, but leave whole copies of documents to the next stage."""
+    """Drop lines that repeat earlier ones, but leave near copies of one document to the next stage."""
     return line_dedup.without_repeats(spark, docs)
 
 

@@ -166,6 +166,19 @@ def test_repeated_lines_against_all_pairs(spark):
     assert line_dedup.repeated_lines(spark, docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_go_from_all_but_near_copies(spark):
+    random = np.random.default_rng(9)
+    lines = [made_up_text(random, 12) for _ in range(61)]
+    first, second, third = lines[:20], lines[20:40], lines[40:60]
+    mostly_shared = [*first[:6], *second[:6], *third[:6], lines[60]]
+    half = first[:10]
+    texts = ["\n".join(t) for t in (first, second, third, mostly_shared, half, [*first[:19], "another end"])]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeats(spark, documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: lines[60], 4: "", 5: texts[5]}
+    kept = near_dedup.keep_one(spark, line_dedup.without_repeats(spark, documents(spark, texts)))
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 4}
+
+
 def test_edit_distances_in_a_band():
     random = np.random.default_rng(4)
     left = ["".join(random.choice(list("ab"), random.integers(0, 12))) for _ in range(1500)]
