@@ -96,15 +96,17 @@ FAMILIES = [
     ("zpl", "zope", "zope public"),
 ]
 
+#: What puts a text under a license whose name follows, also without the word "license".
+_GRANTS = ("licensed under", "released under", "distributed under", "published under", "available under", "provided under")
 _VERSION = r"(?:(?: version| v)? ?v?\d+(?: \d+)*)?"
 #: Rank, confidence and form of a statement; each is made for every family.
 FORMS = [
-    (3, 1.0, r"(?:licensed|released|distributed|published|available|provided) under (?:the |a |an )?(?:terms of the )?{name}(?: public)?(?: licen[sc]e)?" + _VERSION),
+    (3, 1.0, f"(?:{'|'.join(_GRANTS)})" + r" (?:the |a |an )?(?:terms of the )?{name}(?: public)?(?: licen[sc]e)?" + _VERSION),
     (2, 0.9, r"spdx licen[sc]e identifier {name}" + _VERSION),
     (1, 0.7, r"{name}(?: public)? licen[sc]e" + _VERSION),
 ]
 #: Every form and every base phrase holds one of these.
-_GATES = ("license", "licence")
+_GATES = ("license", "licence", *_GRANTS)
 
 
 def folded(text: Column) -> Column:

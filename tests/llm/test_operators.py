@@ -256,6 +256,13 @@ def test_license_phrases_and_their_places(spark):
     assert rows[5].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[5])))
 
 
+def test_license_names_without_the_word_license(spark):
+    texts = {"Released under the GNU GPL v3.": "gpl", "Distributed under CC BY 4.0": "cc-by", "It is available under the MPL 2.0": "mpl", "published under MIT": "mit", "provided under the terms of the zlib": "zlib", "released under water": ""}
+    rows = {r.doc_id: r for r in licenses.license_statements(documents(spark, list(texts))).collect()}
+    assert [rows[k].labels for k in range(len(texts))] == list(texts.values())
+    assert [rows[k].score for k in range(len(texts))] == [1, 1, 1, 1, 1, 0]
+
+
 def test_quality_on_labels_held_out(spark, data_root):
     rows = queries.document_quality(spark, os.path.join(data_root, "sf0.01"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet")).join(rows.where("held_out"), "doc_id")
