@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.candidates import similar_pairs
+from barwright.llm.candidates import all_similar_pairs
 from barwright.llm.graph import components
 from barwright.llm.near_dedup import overlaps
 from barwright.llm.tables import stored
@@ -126,7 +126,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, *, edits: int = 2, leas
     ``least`` characters and lines of at least ``near`` characters within
     ``edits`` edits are linked, and linked lines form a class. The first line
     of a class, by doc_id and place, is not a repeat; ``first_doc`` names its
-    document. ``n_links`` counts the different lines within the edits. A null
+    document. ``n_links`` counts all different lines within the edits. A null
     text has no lines; rows that share a doc_id count as one document.
     """
     lines = _lines(docs, least)
@@ -136,7 +136,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, *, edits: int = 2, leas
     def texts(needed: DataFrame) -> DataFrame:
         return long.select("item", F.col("line").alias("text")).join(needed, "item", "left_semi").dropDuplicates(["item"])
 
-    links = similar_pairs(spark, members, texts, _close(edits), -edits, index)
+    links = all_similar_pairs(spark, members, index, texts, _close(edits), -edits)
     counts = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("item")).agg(F.count("*").alias("n_links"))
     linked = components(spark, links).withColumnRenamed("node", "item").join(counts, "item")
     distinct = lines.groupBy("item").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))

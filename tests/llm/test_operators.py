@@ -166,6 +166,14 @@ def test_repeated_lines_against_all_pairs(spark):
     assert line_dedup.repeated_lines(spark, docs.limit(0)).count() == 0
 
 
+def test_links_count_all_lines_within_the_edits(spark):
+    random = np.random.default_rng(10)
+    line = "".join(random.choice(list("abcdefghij"), 90))
+    lines = [line[:at] + "X" + line[at + 1 :] for at in range(90)]
+    found = line_dedup.repeated_lines(spark, documents(spark, lines)).collect()
+    assert {r.doc_id: r.n_links for r in found} == dict.fromkeys(range(1, 90), 89)
+
+
 def test_repeated_lines_go_from_all_but_near_copies(spark):
     random = np.random.default_rng(9)
     lines = [made_up_text(random, 12) for _ in range(61)]
