@@ -1,4 +1,4 @@
-"""Compare the items that share a bucket, without pairing all members of a bucket."""
+"""Compare the items that share a bucket: all of them, or as many as it takes to find their groups."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwright.llm.graph import components
 from barwright.llm.tables import stored
 
 Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Narrow = Callable[[DataFrame], DataFrame]
 
-
 #: Indexed items of a bucket that are met together; larger buckets are dealt out in blocks.
 _BLOCK = 64
 
@@ -32,7 +32,7 @@ def all_similar_pairs(spark: SparkSession, members: DataFrame, index: DataFrame,
     """Return every link (a, b, similarity) between a member and an indexed item of its bucket, once; a < b.
 
     ``members`` and ``index`` have (item, bucket), and rows may repeat. For
-    ``texts`` and ``compare`` see ``similar_pairs``.
+    ``texts`` and ``compare`` see ``group_links``.
     """
     ends = index.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"))
     met = stored(spark, members.join(ends, "bucket").where("item != low OR item != high").select("bucket", "item").distinct(), "met")
@@ -46,82 +46,74 @@ def all_similar_pairs(spark: SparkSession, members: DataFrame, index: DataFrame,
 
 
 def _leaders(indexed: DataFrame, count: int, links: DataFrame | None) -> DataFrame:
-    """Up to ``count`` indexed items of every bucket, with which its members are compared.
+    """Up to ``count`` indexed items of every bucket, with their groups, with which its members are compared.
 
     Once links are known, the items with most of them lead: what links to
     several others may be the text that all of them were made from.
     """
+    leader = F.struct("item", "group")
     if links is None:
-        return indexed.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).select("bucket", F.array_distinct(F.array("low", "high")).alias("leaders"))
-    degrees = links.groupBy("item").agg(F.count("*").alias("degree"))
+        return indexed.groupBy("bucket").agg(F.min(leader).alias("low"), F.max(leader).alias("high")).select("bucket", F.array_distinct(F.array("low", "high")).alias("leaders"))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count("*").alias("degree"))
     place = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.coalesce("degree", F.lit(0)).desc(), "item"))
-    placed = indexed.select("bucket", "item").join(degrees, "item", "left").withColumn("place", place).where(F.col("place") <= count)
-    return placed.groupBy("bucket").agg(F.collect_set("item").alias("leaders"))
+    placed = indexed.join(degrees, "item", "left").withColumn("place", place).where(F.col("place") <= count)
+    return placed.groupBy("bucket").agg(F.collect_set(leader).alias("leaders"))
+
+
+def _undecided(spark: SparkSession, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members (bucket, item, indexed, group) of buckets that hold more than one group."""
+    grouped = members.join(groups.withColumnRenamed("node", "item"), "item", "left").select("bucket", "item", "indexed", F.coalesce("component", "item").alias("group"))
+    grouped = stored(spark, grouped, "grouped")
+    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("indexed").alias("any")).where("any AND low < high")
+    return stored(spark, grouped.join(several, "bucket", "left_semi"), "members")
 
 
-def similar_pairs(
-    spark: SparkSession,
-    members: DataFrame,
-    texts: Callable[[DataFrame], DataFrame],
-    compare: Compare,
-    threshold: float,
-    index: DataFrame | None = None,
-    narrow: Narrow | None = None,
-) -> DataFrame:
-    """Return the links (a, b, similarity) found among items that share a bucket; a < b.
+def group_links(spark: SparkSession, members: DataFrame, texts: Callable[[DataFrame], DataFrame], compare: Compare, threshold: float, narrow: Narrow | None = None) -> DataFrame:
+    """Return links (a, b, similarity) that join all items which similar items of shared buckets join; a < b.
 
     ``members`` has (item, bucket, indexed); a bucket's members are compared
-    with indexed items only. ``index`` may give the indexed rows where they are
-    cheaper to make by themselves. Rows may repeat. ``texts`` returns (item, text) for a table of
-    items, and ``compare`` turns batches of (a, b, left_text, right_text) into
-    (a, b, similarity).
-
-    In each bucket the smallest and the largest indexed item lead. A member
-    similar to a leader has found its group and searches no further. The others
-    go on to meet eight times as many leaders, drawn from all that have not led
-    yet, until each has found a group or met every indexed item. A large bucket
-    of copies thus costs two comparisons a member, and a member unlike all
-    others is compared with all of them in the end. To spare these,
-    ``narrow`` may turn the (item, text) of what the first round leaves into
-    members of finer buckets, in which any two similar items still meet.
+    with indexed items only. Rows may repeat. ``texts`` returns (item, text)
+    for a table of items, and ``compare`` turns batches of (a, b, left_text,
+    right_text) into (a, b, similarity).
+
+    In each bucket the smallest and the largest indexed item lead, and all
+    members are compared with them. Two items that links already join, however
+    far around, need no comparison; all others go on to meet eight times as
+    many leaders, drawn from those that have not led yet, until the bucket is
+    one group or every indexed item has led. A large bucket of copies thus
+    costs two comparisons a member, and a member unlike all others is compared
+    with all of them in the end. To spare these, ``narrow`` may turn the
+    (item, text) of what the first round leaves into members of finer buckets,
+    in which any two similar items still meet.
     """
-    members = members.withColumn("searching", F.lit(True))
-    compared, held, tied, count = None, None, None, 2
+    members = members.withColumn("group", F.col("item"))
+    compared, held, links, count = None, None, None, 2
     while True:
-        first = compared is None
-        leaders = stored(spark, _leaders(members.where("indexed") if index is None else index, count, tied), "leaders")
-        alone = (F.size("leaders") == 1) & (F.col("leaders")[0] == F.col("item"))
+        leaders = stored(spark, _leaders(members.where("indexed"), count, links), "leaders")
+        alone = (F.size("leaders") == 1) & (F.col("leaders")[0]["item"] == F.col("item"))
         met = stored(spark, members.join(leaders, "bucket").where(~alone), "met")
         if met.isEmpty():
             break
-        faced = met.where("searching").select("bucket", "item", F.explode("leaders").alias("leader")).where("item != leader")
-        pairs = faced.select(F.least("item", "leader").alias("a"), F.greatest("item", "leader").alias("b")).distinct()
-        if not first:
+        faced = met.select("item", "group", F.explode("leaders").alias("leader")).where("group != leader.group")
+        pairs = faced.select(F.least("item", "leader.item").alias("a"), F.greatest("item", "leader.item").alias("b")).distinct()
+        if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(spark, pairs, "pairs")
         if held is None:  # later rounds compare some of the same items
-            needed = stored(spark, pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed")
-            held = stored(spark, texts(needed), "held")
-        left, right = (held.select(F.col("item").alias(end), F.col("text").alias(name)) for end, name in (("a", "left_text"), ("b", "right_text")))
-        new = pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long, similarity double")
-        new = stored(spark, new, "compared")
-        compared = new if first else compared.union(new)
-        close = compared.where(F.col("similarity") >= threshold)
-        tied = close.selectExpr("a AS item", "b AS leader").union(close.selectExpr("b", "a"))
-        done = faced.join(tied, ["item", "leader"]).select("bucket", "item").distinct().withColumn("done", F.lit(True))
-        led = F.array_contains("leaders", F.col("item"))
-        searching = F.col("searching") & F.col("done").isNull()
-        if first:  # all members have met the leaders, which therefore have met all members
-            searching &= ~led
-        left_over = met.join(done, ["bucket", "item"], "left").select("bucket", "item", (F.col("indexed") & ~led).alias("indexed"), searching.alias("searching"))
-        left_over = stored(spark, left_over.where("indexed OR searching"), "left-over")
-        is_open = left_over.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.max("searching").alias("any")).where("any AND low < high")
-        members = stored(spark, left_over.join(is_open, "bucket", "left_semi"), "members")
+            held = _texts_of_pairs(spark, pairs, texts)
+        new = _compared(spark, pairs, held, compare)
+        compared = new if compared is None else compared.union(new)
+        links = compared.where(F.col("similarity") >= threshold)
+        led = F.exists("leaders", lambda leader: leader["item"] == F.col("item"))
+        left_over = stored(spark, met.where(~led).select("bucket", "item", "indexed"), "left-over")  # leaders have met all members
+        if left_over.isEmpty():
+            break
+        groups = components(spark, links)
+        members = _undecided(spark, left_over, groups)
         if narrow is not None and not members.isEmpty():
-            items = stored(spark, members.groupBy("item").agg(F.max("searching").alias("searching")), "items")
-            finer = narrow(held.join(items, "item", "left_semi")).join(items, "item").where("indexed OR searching")
-            members = stored(spark, finer, "narrowed")
-        count, index, narrow = count * 8, None, None
-    if compared is None:
+            finer = narrow(held.join(members.select("item").distinct(), "item", "left_semi"))
+            members = _undecided(spark, finer, groups)
+        count, narrow = count * 8, None
+    if links is None:
         return spark.createDataFrame([], "a long, b long, similarity double")
-    return compared.where(F.col("similarity") >= threshold)
+    return links

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.candidates import similar_pairs
+from barwright.llm.candidates import group_links
 from barwright.llm.graph import components
 from barwright.llm.tables import stored
 from barwright.llm.text_arrays import mix, shingles, text_slices, words
@@ -180,7 +180,7 @@ def near_duplicates(
     a document alone). Texts count as equal when their words are, without
     regard to ASCII case and white space; copies join one class by grouping and
     only their first document enters the search. Texts that share a band are
-    compared as ``candidates.similar_pairs`` does. With the defaults,
+    compared as ``candidates.group_links`` does. With the defaults,
     two texts at the threshold share a bucket with a probability over 0.9999.
 
     A null text counts as empty; documents without words are copies of each
@@ -192,7 +192,7 @@ def near_duplicates(
     first = stored(spark, signed.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "texts")
     texts = signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     members = texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("bucket"), F.lit(True).alias("indexed"))
-    links = similar_pairs(spark, members, lambda needed: _texts_of(docs, needed), overlaps(width), threshold, narrow=lambda rest: rare_shingles(spark, rest, width, threshold))
+    links = group_links(spark, members, lambda needed: _texts_of(docs, needed), overlaps(width), threshold, narrow=lambda rest: rare_shingles(spark, rest, width, threshold))
     classes = components(spark, links)
     either = links.select("a", "similarity").union(links.select("b", "similarity"))
     counts = either.groupBy(F.col("a").alias("first_id")).agg(F.count("*").alias("n_links"), F.max("similarity").alias("best"))

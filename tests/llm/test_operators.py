@@ -76,6 +76,20 @@ def test_copies_alike_only_through_their_original(spark):
     assert {r.doc_id for r in repeats} == set(range(1, 60)) and {r.first_doc for r in repeats} == {0}
 
 
+def test_groups_joined_by_a_single_pair(spark):
+    original = made_up_text(np.random.default_rng(11), 200, 10_000).split()
+
+    def changed(places):
+        return " ".join(f"new{k}" if k in places else word for k, word in enumerate(original))
+
+    one = [changed({10, 20, 50 + 5 * k}) for k in range(25)]
+    other = [changed({30, 40, 52 + 5 * k}) for k in range(25)]
+    texts = [*one, changed({10, 20}), changed({30, 40}), *other]
+    bags = [bag(t) for t in texts]
+    assert [(a, b) for a in range(26) for b in range(26, 52) if sum((bags[a] & bags[b]).values()) >= 0.8 * sum((bags[a] | bags[b]).values())] == [(25, 26)]
+    assert {r.class_id for r in near_dedup.near_duplicates(spark, documents(spark, texts)).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(spark, links).collect()} == {**dict.fromkeys(range(1, 41), 1), 100: 100, 101: 100}
