@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import chat, fingerprints, language_model, licenses, line_dedup, mixing, near_dedup, neighbours, packing, quality
+from barwright.llm import chat, fingerprints, language_model, licenses, line_dedup, mixing, near_dedup, neighbours, packing, quality, token_alignment, vector_dedup
 from barwright.llm.tables import documents
 
 
@@ -78,3 +78,15 @@ def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model learnt from four fifths of them."""
     return language_model.scores(spark, documents(spark, folder), fifth() == 1)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    models = Path(os.environ["TOKENIZER_DIR"])
+    byte_model, piece_model = (models / "byte_bpe_50k.json").read_text(), (models / "piece_bpe_32k.model").read_bytes()
+    return token_alignment.alignment_report(spark, documents(spark, folder), byte_model, piece_model)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every vector among those of its label with a cosine of at least 0.98."""
+    return vector_dedup.near_duplicate_vectors(spark, spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
