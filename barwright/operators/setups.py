@@ -3,7 +3,7 @@ pattern-level outcome model that scores setups not judged yet."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.timecols import MICROS_PER_DAY, utc_date
@@ -15,26 +15,67 @@ def _window_days(start: F.Column, end: F.Column) -> F.Column:
     return F.sequence(utc_date(start), utc_date(end))
 
 
-def setup_window_bars(setups: DataFrame, bars: DataFrame) -> DataFrame:
-    """Bars of each setup's symbol and timeframe with start_ts <= timestamp <= end_ts.
+def _with_derived(bars: DataFrame) -> DataFrame:
+    """Stored bars, with 3H bars built from the 1H ones."""
+    stored = bars.where(F.col("timeframe") != DERIVED_TIMEFRAME)
+    return stored.select(*BAR_COLUMNS).unionByName(resample(bars, "1H", DERIVED_TIMEFRAME).select(*BAR_COLUMNS))
+
+
+def _inside_windows(setups: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each setup's columns with those of the bars inside its window.
 
-    3H bars are derived from the stored 1H bars. The range join is bucketed by
-    UTC day: each setup is expanded to the days of its window and joined on
-    (symbol, timeframe, day), so a bar meets only the setups whose window covers
-    its day instead of every setup of its series.
+    The range join is bucketed by UTC day: each setup is expanded to the days of
+    its window and joined on (symbol, timeframe, day), so a bar meets only the
+    setups whose window covers its day instead of every setup of its series.
     """
     valid = setups.where(F.col("end_ts").isNotNull() & (F.col("end_ts") >= F.col("start_ts")))
-    days = valid.select(
-        "setup_id", "symbol", "timeframe", "start_ts", "end_ts",
-        F.explode(_window_days(F.col("start_ts"), F.col("end_ts"))).alias("_day"),
+    days = valid.withColumn("_day", F.explode(_window_days(F.col("start_ts"), F.col("end_ts"))))
+    joined = days.join(bars.withColumn("_day", utc_date("timestamp")), ["symbol", "timeframe", "_day"], "inner")
+    return joined.where(F.col("timestamp").between(F.col("start_ts"), F.col("end_ts")))
+
+
+def setup_window_bars(setups: DataFrame, bars: DataFrame) -> DataFrame:
+    """Bars of each setup's symbol and timeframe with start_ts <= timestamp <= end_ts."""
+    windows = setups.select("setup_id", "symbol", "timeframe", "start_ts", "end_ts")
+    return _inside_windows(windows, _with_derived(bars)).select("setup_id", *BAR_COLUMNS)
+
+
+def numbered_bars(bars: DataFrame) -> DataFrame:
+    """Adds ``number``, the place of each bar in its series by time, from 1.
+
+    Bars are numbered within their UTC day and moved by the count of all earlier
+    days, so a long series is never sorted in one task.
+    """
+    series = ["symbol", "timeframe"]
+    dated = bars.withColumn("_day", utc_date("timestamp"))
+    earlier = Window.partitionBy(*series).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dated.groupBy(*series, "_day").agg(F.count(F.lit(1)).alias("_bars"))
+    offsets = counts.select(*series, "_day", F.coalesce(F.sum("_bars").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*series, "_day").orderBy("timestamp"))
+    numbered = dated.withColumn("_within", within).join(offsets, [*series, "_day"])
+    return numbered.withColumn("number", F.col("_before") + F.col("_within")).drop("_day", "_before", "_within")
+
+
+def forward_returns(setups: DataFrame, bars: DataFrame, horizon: int = 10) -> DataFrame:
+    """Per setup, the percent move from its last bar to the ``horizon``-th bar after it.
+
+    Bars without a close don't count. ``favourable_return`` has the sign of the
+    setup's direction. With numbered bars, "the tenth bar after" is an equality
+    join: a setup meets its exit bar and not the rest of its series.
+    """
+    closes = _with_derived(bars).where("close IS NOT NULL").select("symbol", "timeframe", "timestamp", F.col("close").cast("double").alias("close"))
+    numbered = numbered_bars(closes)
+    last = _inside_windows(setups.select("setup_id", "symbol", "timeframe", "start_ts", "end_ts", "direction", "outcome"), numbered)
+    kept = ["setup_id", "symbol", "timeframe", "direction", "outcome"]
+    entry = last.groupBy(*kept).agg(F.max(F.struct("timestamp", "number", "close")).alias("entry"))
+    entry = entry.withColumn("number", F.col("entry.number") + horizon)
+    exits = numbered.select("symbol", "timeframe", "number", F.col("timestamp").alias("exit_ts"), F.col("close").alias("_exit"))
+    move = (F.try_divide("_exit", "entry.close") - 1) * 100
+    side = F.lower(F.trim("direction"))
+    favourable = F.when(side == "long", move).when(side == "short", -move)
+    return entry.join(exits, ["symbol", "timeframe", "number"], "left").select(
+        "setup_id", F.col("entry.timestamp").alias("entry_ts"), "exit_ts", move.alias("forward_return"), favourable.alias("favourable_return"), "outcome"
     )
-    stored = bars.where(F.col("timeframe") != DERIVED_TIMEFRAME)
-    derived = resample(bars, "1H", DERIVED_TIMEFRAME)
-    candidates = stored.select(*BAR_COLUMNS).unionByName(derived.select(*BAR_COLUMNS))
-    candidates = candidates.withColumn("_day", utc_date("timestamp"))
-    joined = days.join(candidates, ["symbol", "timeframe", "_day"], "inner")
-    inside = joined.where(F.col("timestamp").between(F.col("start_ts"), F.col("end_ts")))
-    return inside.select("setup_id", *BAR_COLUMNS)
 
 
 def normalized_pattern(c: str = "pattern") -> F.Column:

@@ -11,19 +11,21 @@ work and ends with the same store as an uninterrupted run.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwright.functions.prices import changed_columns, differs
-from barwright.functions.timecols import utc_period
+from barwright.functions.timecols import instant_lit, to_instant, utc_period
 from barwright.operators import bars as bar_ops
 from barwright.operators import landed as landed_ops
 from barwright.operators.quality import key_violations, store_coverage
-from barwright.schema import BAR_SCHEMA, DERIVED_TIMEFRAME, LANDED_SCHEMA, VENDOR_TIMEFRAMES
+from barwright.schema import BAR_KEY, BAR_SCHEMA, DERIVED_TIMEFRAME, LANDED_SCHEMA, VENDOR_TIMEFRAMES
 from barwright.sources import files
 from barwright.sources.tables import read_landed
 from barwright.sources.store import Journal, PartitionedTable, bar_store, last_arrival_wins, micros_timestamps
@@ -103,14 +105,88 @@ def derive_3h(store: PartitionedTable, periods: Sequence[str], journal: Journal,
     store.replace_partitions(build, parts, journal, step)
 
 
-def store_resampled(spark: SparkSession, store_root: str, source: str, target: str, batch_id: str) -> None:
+def store_resampled(
+    spark: SparkSession,
+    store_root: str,
+    source: str,
+    target: str,
+    batch_id: str,
+    width_seconds: int | None = None,
+    symbols: DataFrame | None = None,
+) -> None:
     """Resample the store's ``source`` bars to ``target`` and upsert the result.
 
-    Stored ``target`` bars of the same time are replaced; others stay.
+    Only new bars and those that differ from the stored ones are written, so a
+    second run writes nothing. Other stored ``target`` bars stay. ``symbols``
+    (a frame with that column) limits the series; ``width_seconds`` gives the
+    width of a label the catalog lacks.
     """
     store = bar_store(store_root)
-    derived = bar_ops.resample(store.read(spark), source, target)
-    store.upsert(derived, Journal(spark, store_root, batch_id), f"resample-{source}-{target}")
+    bars = store.read(spark)
+    sources = bars if symbols is None else bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    derived = bar_ops.resample(sources, source, target, width_seconds)
+    present = bars.where(F.col("timeframe") == target).select(*BAR_KEY, F.struct(*OHLCV).alias("_stored"))
+    same = F.col("_stored").isNotNull() & F.struct(*OHLCV).eqNullSafe(F.col("_stored"))
+    changed = derived.join(present, list(BAR_KEY), "left").where(~same).drop("_stored")
+    store.upsert(changed, Journal(spark, store_root, batch_id), f"resample-{source}-{target}")
+
+
+#: Source, target and width in seconds of the timeframes derived for series stored as minutes only.
+MINUTE_LADDER = (("1m", "5m", 300), ("1m", "15m", 900), ("1m", "1H", 3600), ("1H", "3H", 10800))
+
+
+def store_derived_timeframes(
+    spark: SparkSession,
+    store_root: str,
+    symbols: DataFrame,
+    ladder: Sequence[tuple[str, str, int]] = MINUTE_LADDER,
+    batch_id: str | None = None,
+) -> None:
+    """Derive coarser timeframes of ``symbols`` step by step, each from the store as the step before left it."""
+    batch = batch_id or f"derive-{uuid.uuid4().hex[:12]}"
+    for source, target, width in ladder:
+        store_resampled(spark, store_root, source, target, batch, width, symbols)
+
+
+def trailing_bars(landed: DataFrame, durations: Mapping[str, str], as_of: str) -> DataFrame:
+    """Landed rows later than ``as_of`` minus their timeframe's duration.
+
+    Durations read ``N D`` (days), ``N W`` (weeks) or ``N Y`` (calendar years);
+    timeframes without one are left out.
+    """
+    wanted = F.lit(False)
+    for timeframe, duration in durations.items():
+        found = re.fullmatch(r"\s*(\d+)\s*([DWY])\s*", duration)
+        if not found:
+            raise ValueError(f"duration of {timeframe} is not a number of days, weeks or years: {duration!r}")
+        start = _years_before(to_instant(as_of), int(found[1])) if found[2] == "Y" else to_instant(as_of) - dt.timedelta(**{_UNITS[found[2]]: int(found[1])})
+        wanted |= (F.col("timeframe") == timeframe) & (F.col("date") > instant_lit(start))
+    return landed.where(wanted)
+
+
+_UNITS = {"D": "days", "W": "weeks"}
+
+
+def _years_before(instant: dt.datetime, years: int) -> dt.datetime:
+    """The same date and time some years earlier; 29 February becomes the 28th."""
+    try:
+        return instant.replace(year=instant.year - years)
+    except ValueError:
+        return instant.replace(year=instant.year - years, day=28)
+
+
+def ingest_trailing_history(
+    spark: SparkSession,
+    landed: DataFrame,
+    instruments: DataFrame,
+    store_root: str,
+    durations: Mapping[str, str],
+    as_of: str,
+    batch_id: str | None = None,
+) -> PartitionedTable:
+    """Upsert only each timeframe's trailing history; older stored bars and series without landed rows stay as they are."""
+    recent = trailing_bars(landed, durations, as_of)
+    return upsert_landed(spark, recent, instruments, store_root, batch_id or f"trailing-{uuid.uuid4().hex[:12]}", derive=False)
 
 
 def upsert_landed(

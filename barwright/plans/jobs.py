@@ -189,6 +189,11 @@ def contract_roll_calendar(spark, tables_dir, as_of=STORE_AS_OF, roll_day=20):
     return contracts.roll_calendar(read_table(spark, tables_dir, "contract_bars"), as_of, roll_day)
 
 
+def continuous_futures(spark, tables_dir, roll_day=20):
+    """Each future's contracts stitched into one minute series, adjusted at every roll."""
+    return contracts.continuous_series(read_table(spark, tables_dir, "contract_bars"), roll_day)
+
+
 def next_fetch_plan(spark, tables_dir, as_of=STORE_AS_OF):
     """How many history pages the next collector run needs per series."""
     instruments, timeframes = (read_table(spark, tables_dir, t) for t in ("instruments", "timeframes"))
@@ -214,6 +219,21 @@ def backfill_vwap(spark, tables_dir):
     return table.read(spark)
 
 
+def backfill_vwap_across_rolls(spark, tables_dir, volume_symbols=None):
+    """Backfill the VWAP table of every index from the contracts of its future; returns the table."""
+    root = files.new_workspace(spark, "vwap-rolls") + "/vwap"
+    recorded, instruments = (read_table(spark, tables_dir, t) for t in ("contract_bars", "instruments"))
+    return vwap.backfill_vwap_across_rolls(spark, recorded, instruments, root, volume_symbols).read(spark)
+
+
+def chart_feed_with_vwap(spark, tables_dir, as_of=STORE_AS_OF, days=90):
+    """Fill a bar store and its VWAP table, then read the chart feed of all indices from them."""
+    instruments = read_table(spark, tables_dir, "instruments")
+    store, root = _seeded_store(spark, tables_dir, "charts")
+    table = vwap.backfill_vwap(spark, store.read(spark), instruments, f"{root}-vwap")
+    return vwap.chart_feed(spark, root, table.root, instruments, as_of, days)
+
+
 def refresh_vwap_after_ingest(spark, tables_dir):
     """Backfill VWAP on the stored bars, ingest the landed futures minutes, then
     recompute the touched sessions and upsert them over the earlier table."""
@@ -323,6 +343,24 @@ def ingest_futures_minutes(spark, tables_dir):
     return store.read(spark)
 
 
+def ingest_trailing_history(spark, tables_dir, as_of=STORE_AS_OF, durations=None):
+    """Load each timeframe's trailing history; by default as long as the timeframe catalog says."""
+    if durations is None:
+        catalog = read_table(spark, tables_dir, "timeframes").where("history IS NOT NULL")
+        durations = {r.timeframe: r.history for r in catalog.select("timeframe", "history").collect()}
+    store, root = _seeded_store(spark, tables_dir, "trailing")
+    ingest.ingest_trailing_history(spark, _landed(spark, tables_dir), read_table(spark, tables_dir, "instruments"), root, durations, as_of)
+    return store.read(spark)
+
+
+def store_derived_timeframes(spark, tables_dir, ladder=ingest.MINUTE_LADDER):
+    """Derive the coarser timeframes of all futures, which are stored as minutes only; returns the store."""
+    store, root = _seeded_store(spark, tables_dir, "derived")
+    futures = read_table(spark, tables_dir, "instruments").where("kind = 'future'")
+    ingest.store_derived_timeframes(spark, root, futures, ladder)
+    return store.read(spark)
+
+
 def partitioned_store(spark, tables_dir):
     """Rewrite the bar store split by timeframe and month; returns it read back with ``period``."""
     store, _ = _seeded_store(spark, tables_dir, "layout")
@@ -348,6 +386,11 @@ def setup_window_bars(spark, tables_dir):
     return setups.setup_window_bars(read_table(spark, tables_dir, "labelled_setups"), _stored(spark, tables_dir))
 
 
+def setup_forward_returns(spark, tables_dir, horizon=10):
+    """The price move after every labelled setup's window."""
+    return setups.forward_returns(read_table(spark, tables_dir, "labelled_setups"), _stored(spark, tables_dir), horizon)
+
+
 def setup_outcome_model(spark, tables_dir):
     """Score setups not judged yet by the smoothed success rate of their pattern,
     with the move and range of the bars inside each setup's window."""

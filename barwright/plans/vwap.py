@@ -7,16 +7,18 @@ and stored under the index symbol.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.timecols import local_date
+from barwright.functions.timecols import instant_lit, local_date, to_instant
+from barwright.operators.contracts import chained_bars, supply_spans
 from barwright.operators.sessions import VWAP_COLUMNS, compute_session_vwap, vwap_input
 from barwright.schema import VWAP_SCHEMA
-from barwright.sources.store import Journal, PartitionedTable, vwap_table
+from barwright.sources.store import Journal, PartitionedTable, bar_store, vwap_table
 
 
 def index_volume_map(
@@ -75,6 +77,38 @@ def backfill_vwap(
     return table
 
 
+def backfill_vwap_across_rolls(
+    spark: SparkSession,
+    contract_bars: DataFrame,
+    instruments: DataFrame,
+    vwap_root: str,
+    volume_symbols: Mapping[str, str] | None = None,
+    batch_id: str | None = None,
+) -> PartitionedTable:
+    """Backfill each index's VWAP from the chain of its future's quarterly contracts.
+
+    Prices stay as traded: contracts change between two UTC dates, and a session
+    lies within one, so no session mixes two contracts. ``volume_symbols`` names
+    another future for some indices; an index without contract bars gets no rows.
+    """
+    chain = chained_bars(contract_bars, supply_spans(contract_bars)).withColumn("timeframe", F.lit("1m"))
+    return backfill_vwap(spark, chain, instruments, vwap_root, batch_id=batch_id, volume_symbols=volume_symbols)
+
+
+def chart_feed(spark: SparkSession, store_root: str, vwap_root: str, instruments: DataFrame, as_of: str, days: int = 90) -> DataFrame:
+    """Minute bars of every index of the last ``days`` days before ``as_of``, next to their stored VWAP and bands.
+
+    Both maintained tables are read by path, and only the months of the window.
+    Bars without a VWAP row get NULLs.
+    """
+    start = to_instant(as_of) - dt.timedelta(days=days)
+    recent = F.col("timestamp") > instant_lit(start)
+    indices = instruments.where("kind = 'index'").select("symbol").distinct()
+    bars = bar_store(store_root).read(spark, start=start).where(recent & (F.col("timeframe") == "1m")).drop("timeframe")
+    rows = vwap_table(vwap_root).read(spark, start=start).where(recent)
+    return bars.join(indices, "symbol", "left_semi").join(rows, ["timestamp", "symbol"], "left")
+
+
 def touched_sessions(changed: DataFrame) -> DataFrame:
     """(volume symbol, session date) pairs of changed 1m bars."""
     m = changed.where(F.col("timeframe") == "1m")

@@ -8,7 +8,7 @@ from barwright.plans import jobs
 from tests.compare import assert_same_rows, duck, spark_rows
 
 # Bands may be one unit off in the fifth decimal; everything else is exact.
-TOLERANCE = {"session_vwap": 1.01e-5, "session_final_vwap": 1.01e-5, "backfill_vwap": 1.01e-5}
+TOLERANCE = {"session_vwap": 1.01e-5, "session_final_vwap": 1.01e-5, "backfill_vwap": 1.01e-5, "backfill_vwap_across_rolls": 1.01e-5, "chart_feed_with_vwap": 1.01e-5}
 # Sorting by a key with ties can legitimately order tied rows differently.
 NAMES = sorted(ORACLES)
 
