@@ -28,7 +28,7 @@ from barwright.operators.quality import key_violations, store_coverage
 from barwright.schema import BAR_KEY, BAR_SCHEMA, DERIVED_TIMEFRAME, LANDED_SCHEMA, VENDOR_TIMEFRAMES
 from barwright.sources import files
 from barwright.sources.tables import read_landed
-from barwright.sources.store import Journal, PartitionedTable, bar_store, last_arrival_wins, micros_timestamps
+from barwright.sources.store import Journal, PartitionedTable, bar_store, micros_timestamps
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 
@@ -128,7 +128,7 @@ def store_resampled(
     present = bars.where(F.col("timeframe") == target).select(*BAR_KEY, F.struct(*OHLCV).alias("_stored"))
     same = F.col("_stored").isNotNull() & F.struct(*OHLCV).eqNullSafe(F.col("_stored"))
     changed = derived.join(present, list(BAR_KEY), "left").where(~same).drop("_stored")
-    store.upsert(changed, Journal(spark, store_root, batch_id), f"resample-{source}-{target}")
+    store.upsert(changed, Journal(spark, store_root, batch_id), f"resample-{source}-{target}", overwrite=True)
 
 
 #: Source, target and width in seconds of the timeframes derived for series stored as minutes only.
@@ -220,7 +220,7 @@ def upsert_landed(
         ),
         WINNER_SCHEMA,
     )
-    store.upsert(winners, journal, "bars", order=last_arrival_wins())
+    store.upsert(winners, journal, "bars")
     if derive:
         touched = winners.where(F.col("timeframe") == "1H").select(utc_period("timestamp").alias("p")).distinct()
         months = {r.p for r in touched.collect()}

@@ -6,7 +6,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -52,20 +51,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a new small file; False, and nothing written, if it already exists."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        return False
-    try:
-        stream = fs.create(p, False)
-    except Py4JJavaError as error:
-        if fs.exists(p):
-            return False
-        raise error
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small file in place at once: readers see the old text or the new one, never a part."""
+    jvm = spark.sparkContext._jvm
+    fs, new = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:8]}")
+    stream = fs.create(new, False)
     stream.write(bytearray(text.encode()))
     stream.close()
-    return True
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), options)
 
 
 def delete(spark: SparkSession, path: str) -> None:

@@ -2,14 +2,15 @@
 
 A table is a folder of Parquet files split into partition folders
 (``timeframe=<tf>/period=<yyyy-MM>`` for bars, ``period=<yyyy-MM>`` for VWAP).
-An upsert rewrites only the partitions its incoming rows touch. Their new
-contents are written once, to a folder of their own below the table, and a small
-switch file then names the folder in which each partition now lies. Readers
-follow the newest complete switch file, so they see all of a publication or
-nothing of it, and a stop at any point leaves the table as it was before or as it
-is after. If another writer has changed one of the partitions meanwhile, the step
-is computed again from the new contents. Replaced folders stay until they are
-cleared by the storage's own retention, so running readers are not disturbed.
+An upsert writes only its own rows, to a folder of their own below the table,
+and then replaces the pointer file that names the folders of every partition.
+Readers follow the pointer and take the newest arrival of each key, so they see
+all of an upsert or nothing of it, and a stop at any point leaves the table as
+it was before or as it is after. A partition with many small additions is
+merged into one folder by a later upsert or by compaction.
+
+A store has one writer at a time. Replaced folders stay, so running readers are
+not disturbed; ``unused_folders`` lists what can be cleared.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,11 +54,18 @@ def micros_timestamps(spark: SparkSession):
             spark.conf.set(key, before)
 
 
+#: Provenance column of tables whose rows can be withdrawn: an arrival with true takes its key out of the table.
+GONE = "gone"
+
+#: Additions to a partition before an upsert merges them.
+MERGE_AFTER = 8
+
+
 class Snapshot(NamedTuple):
-    """The table at one switch: the folder of each partition, and the step that switched last."""
+    """The table at one moment: the folders of each partition, oldest first, and the step that wrote last."""
 
     number: int
-    folders: dict[tuple[str, ...], str]
+    folders: dict[tuple[str, ...], list[str]]
     step: str
 
 
@@ -107,24 +115,46 @@ class PartitionedTable:
 
     # -- reading ------------------------------------------------------------------
 
+    @property
+    def _pointer(self) -> str:
+        return f"{self.root}/_current.json"
+
     def exists(self, spark: SparkSession) -> bool:
-        return self.current(spark).number > 0
+        return files.exists(spark, self._pointer)
 
     def current(self, spark: SparkSession) -> Snapshot:
-        """The newest complete switch file; number 0 before the first one."""
-        for name in reversed(files.list_files(spark, f"{self.root}/_switches")):
-            with contextlib.suppress(json.JSONDecodeError):  # its writer stopped half way
-                found = json.loads(files.read_text(spark, f"{self.root}/_switches/{name}"))
-                return Snapshot(int(name), {tuple(values): folder for values, folder in found["folders"]}, found["step"])
-        return Snapshot(0, {}, "")
+        """What the pointer file says; number 0 before the first write."""
+        if not self.exists(spark):
+            return Snapshot(0, {}, "")
+        found = json.loads(files.read_text(spark, self._pointer))
+        return Snapshot(found["number"], {tuple(values): folders for values, folders in found["folders"]}, found["step"])
 
     def read_physical(self, spark: SparkSession, snapshot: Snapshot | None = None) -> DataFrame:
-        folders = (snapshot or self.current(spark)).folders
-        if not folders:
-            return spark.createDataFrame([], self.file_schema)
+        """All columns of the files, one row per key: the newest arrival."""
+        folders = (snapshot or self.current(spark)).folders.values()
+        whole = [f[0] for f in folders if len(f) == 1 and _ADDED not in f[0]]
+        added = [name for f in folders if len(f) > 1 or _ADDED in f[0] for name in f]
         schema = T.StructType([*self.file_schema.fields, T.StructField("version", T.StringType())])
-        paths = [f"{self.root}/{folder}" for folder in folders.values()]
-        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(*self.physical_columns)
+
+        def rows(names: list[str]) -> DataFrame:
+            return spark.read.schema(schema).option("basePath", self.root).parquet(*(f"{self.root}/{n}" for n in names))
+
+        if not added:
+            return rows(whole).select(*self.physical_columns) if whole else spark.createDataFrame([], self.file_schema)
+        latest = self._latest(rows(added))
+        return rows(whole).select(*self.physical_columns).unionByName(latest) if whole else latest
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The newest arrival of each key: by provenance, then by the write that brought it.
+
+        Rows are reduced on the map side; filters on key and partition columns still reach the scan.
+        """
+        key = list(dict.fromkeys((*self.key, *self.partitions)))
+        values = [c for c in self.physical_columns if c not in key]
+        arrival = [c for c in self.provenance.names if c != GONE]
+        newest = F.max_by(F.struct(*values), F.struct(*arrival, "version")).alias("_newest")
+        latest = rows.groupBy(*key).agg(newest).select(*key, "_newest.*").select(*self.physical_columns)
+        return latest.where(~F.coalesce(GONE, F.lit(False))) if GONE in self.provenance.names else latest
 
     def read(
         self,
@@ -196,27 +226,32 @@ class PartitionedTable:
         step: str,
         compression: str | None = None,
         on_written: Callable[[], None] = lambda: None,
-    ) -> None:
-        """Replace ``parts`` (all, if None) and the partitions of the new rows by what ``build`` makes.
+        kind: str = "whole",
+    ) -> list[tuple[str, ...]]:
+        """Write what ``build`` makes, then point to it; returns the partitions written.
 
-        A replaced partition without new rows is gone from the table.
+        It replaces ``parts`` (all, if None) and the partitions of the new rows; a
+        replaced partition without new rows is gone. With kind ``added`` the new
+        rows join those present instead, and no rows change nothing.
         """
-        while True:
-            base = self.current(spark)
-            version = f"version={uuid.uuid4().hex}"
-            self._write(build(base), f"{self.root}/{version}", "errorifexists", compression)
-            on_written()
-            new = self._folders(spark, version)
-            replaced = set(base.folders if parts is None else parts) | set(new)
-            while True:
-                now = self.current(spark)
-                if any(now.folders.get(p) != base.folders.get(p) for p in replaced) or parts is None and now.number != base.number:
-                    break  # another writer was faster: build again
-                folders = {p: f for p, f in now.folders.items() if p not in replaced} | new
-                numbers = files.list_files(spark, f"{self.root}/_switches")
-                name = f"{int(numbers[-1]) + 1 if numbers else 1:012d}"
-                if files.create_text(spark, f"{self.root}/_switches/{name}", json.dumps({"step": step, "folders": sorted(folders.items())})):
-                    return
+        base = self.current(spark)
+        version = f"version={base.number + 1:09d}-{kind}-{uuid.uuid4().hex[:8]}"
+        self._write(build(base), f"{self.root}/{version}", "errorifexists", compression)
+        on_written()
+        new = {p: [folder] for p, folder in self._folders(spark, version).items()}
+        if kind == "added":
+            folders = base.folders | {p: [*base.folders.get(p, []), *f] for p, f in new.items()}
+        else:
+            replaced = set(base.folders if parts is None else parts)
+            folders = {p: f for p, f in base.folders.items() if p not in replaced} | new
+        if new or kind != "added":
+            files.replace_text(spark, self._pointer, json.dumps({"number": base.number + 1, "step": step, "folders": sorted(folders.items())}))
+        return sorted(new)
+
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """Folders that the table no longer reads: replaced ones and remains of stopped writes."""
+        used = {name.split("/")[0] for folders in self.current(spark).folders.values() for name in folders}
+        return [f"{self.root}/{d}" for d in files.list_dirs(spark, self.root) if d.startswith("version=") and d not in used]
 
     def _folders(self, spark: SparkSession, version: str) -> dict[tuple[str, ...], str]:
         """The partitions that a version has written, from its folders."""
@@ -238,38 +273,11 @@ class PartitionedTable:
         with micros_timestamps(spark):
             writer.parquet(path)
 
-    def merged(
-        self,
-        spark: SparkSession,
-        incoming: DataFrame,
-        order: Sequence[Column],
-        parts,
-        replace_groups: DataFrame | None = None,
-        snapshot: Snapshot | None = None,
-    ) -> DataFrame:
-        """New contents of partitions ``parts``: per key the first row by ``order``
-        among the stored rows and ``incoming`` (which wins ties).
-
-        With ``replace_groups`` (a frame of group-column values), stored rows of
-        those groups are dropped first, so each such group is replaced whole.
-        """
-        old = self.read_physical(spark, snapshot).where(self.partition_filter(parts))
-        if replace_groups is not None:
-            old = old.join(replace_groups, list(replace_groups.columns), "left_anti")
-        old = old.withColumn("_incoming", F.lit(0))
-        new = self.add_partition_columns(incoming).withColumn("_incoming", F.lit(1))
-        combined = old.unionByName(new)
-        key_cols = list(self.partitions) + [k for k in self.sort_columns] + [
-            k for k in self.key if k not in self.partitions and k not in self.sort_columns
-        ]
-        w = Window.partitionBy(*key_cols).orderBy(*order, F.col("_incoming").desc())
-        ranked = (
-            combined.repartitionByRange(*self.partitions, *self.sort_columns)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank", "_incoming")
-        )
-        return ranked.select(*self.physical_columns)
+    def merged(self, spark: SparkSession, incoming: DataFrame, parts, snapshot: Snapshot) -> DataFrame:
+        """New contents of partitions ``parts``: the stored rows, replaced by those of ``incoming`` with their keys."""
+        new = self.add_partition_columns(incoming)
+        old = self.read_physical(spark, snapshot).where(self.partition_filter(parts)).join(new.select(*self.key), list(self.key), "left_anti")
+        return self._clustered(old.select(*self.physical_columns).unionByName(new))
 
     def touched_partitions(self, incoming: DataFrame) -> list[tuple[str, ...]]:
         """Distinct partition values of ``incoming``; one row per partition folder."""
@@ -281,24 +289,24 @@ class PartitionedTable:
         incoming: DataFrame,
         journal: Journal,
         step: str,
-        order: Sequence[Column] = (),
-        compression: str | None = None,
-        replace_groups: DataFrame | None = None,
-        extra_parts: Sequence[tuple[str, ...]] = (),
+        overwrite: bool = False,
     ) -> list[tuple[str, ...]]:
-        """Upsert ``incoming`` on the key; returns the partitions rewritten.
+        """Upsert ``incoming`` (one row per key); returns the partitions written.
 
-        ``replace_groups`` replaces whole groups (see ``merged``); partitions
-        holding them must be among the touched ones or in ``extra_parts``.
+        Its rows are added and the newest arrival of a key counts, so the work
+        follows the size of ``incoming``. With ``overwrite`` they replace stored
+        rows whatever the arrival of those, and the partitions touched are rewritten.
         """
         spark = incoming.sparkSession
-        return journal.run_step(
-            step,
-            self,
-            lambda parts, base: self.merged(spark, incoming, order, parts, replace_groups, base),
-            lambda: sorted(set(self.touched_partitions(incoming)) | {tuple(p) for p in extra_parts}),
-            compression,
-        )
+        if overwrite:
+            return journal.run_step(step, self, lambda parts, base: self.merged(spark, incoming, parts, base), lambda: self.touched_partitions(incoming))
+        rows = self.add_partition_columns(incoming).hint("rebalance", *self.partitions)
+        written = journal.run_step(step, self, lambda parts, base: self._ordered(rows), kind="added")
+        folders = self.current(spark).folders
+        crowded = [p for p in written if len(folders[p]) > MERGE_AFTER]
+        if crowded:
+            self.publish(spark, lambda base: self._clustered(self.read_physical(spark, base).where(self.partition_filter(crowded))), crowded, "merge")
+        return written
 
     def replace_partitions(
         self,
@@ -307,16 +315,21 @@ class PartitionedTable:
         journal: Journal,
         step: str,
         compression: str | None = None,
+        kind: str = "whole",
     ) -> list[tuple[str, ...]]:
         """Replace partitions ``parts`` with ``build(parts, snapshot)`` (physical columns)."""
-        return journal.run_step(step, self, build, lambda: parts, compression)
+        return journal.run_step(step, self, build, lambda: parts, compression, kind)
+
+
+#: Part of the name of folders that hold additions, whose keys may occur in other folders too.
+_ADDED = "-added-"
 
 
 class Journal:
     """Which steps of a batch are done.
 
     Markers lie in ``<table root>/_journal/<batch_id>``. A step that was stopped
-    between its switch and its marker is known from the switch file. Any other
+    between its publication and its marker is known from the pointer file. Any other
     unfinished step is computed again, from the table as it is then.
     """
 
@@ -336,15 +349,17 @@ class Journal:
         if self.on_progress is not None:
             self.on_progress(event)
 
-    def run_step(self, step, table: PartitionedTable, build, list_parts, compression=None):
+    def run_step(self, step, table: PartitionedTable, build, list_parts=lambda: None, compression=None, kind="whole"):
+        """Publish ``build(parts, snapshot)`` once; returns the partitions it replaced or added to."""
         name = f"{self.batch_id}/{step}"
         if self.done(step) or table.current(self.spark).step == name:
             self.mark(step)
             self._notify(f"{step}:skipped")
             return []
         parts = list_parts()
-        if parts:
-            table.publish(self.spark, lambda base: build(parts, base), parts, name, compression, lambda: self._notify(f"{step}:staged"))
+        if parts or kind == "added":
+            new = table.publish(self.spark, lambda base: build(parts, base), parts, name, compression, lambda: self._notify(f"{step}:staged"), kind)
+            parts = new if kind == "added" else parts
             self._notify(f"{step}:published")
         self.mark(step)
         self._notify(f"{step}:done" if parts else f"{step}:empty")
@@ -362,13 +377,4 @@ def bar_store(root: str) -> PartitionedTable:
 
 def vwap_table(root: str) -> PartitionedTable:
     """The VWAP table: one row per (timestamp, symbol), split by UTC month."""
-    return PartitionedTable(root, VWAP_SCHEMA, VWAP_KEY, VWAP_PARTITIONS)
-
-
-def last_arrival_wins() -> tuple[Column, Column]:
-    """Upsert order for bars: the latest arrival wins; rows without provenance lose."""
-    return (
-        F.col("landed_at").desc_nulls_last(),
-        F.col("request_id").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in ("volume", "open", "high", "low", "close")],
-    )
+    return PartitionedTable(root, VWAP_SCHEMA, VWAP_KEY, VWAP_PARTITIONS, T.StructType([T.StructField(GONE, T.BooleanType(), True)]))

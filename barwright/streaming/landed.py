@@ -20,11 +20,11 @@ from pyspark.sql import types as T
 from barwright.functions.timecols import bucket_start, local_date, utc_period
 from barwright.operators import landed as landed_ops
 from barwright.operators.bars import resample
-from barwright.operators.sessions import VWAP_COLUMNS, compute_session_vwap, vwap_input
+from barwright.operators.sessions import VWAP_COLUMNS, compute_session_vwap, in_session
 from barwright.plans.ingest import upsert_landed
 from barwright.schema import FETCH_REQUESTS_SCHEMA, LANDED_SCHEMA
 from barwright.sources import files
-from barwright.sources.store import Journal, PartitionedTable, bar_store, last_arrival_wins, vwap_table
+from barwright.sources.store import GONE, Journal, PartitionedTable, bar_store, vwap_table
 
 
 def landed_stream(spark: SparkSession, landed_dir: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -203,9 +203,9 @@ def stream_session_vwap(
     """Keep futures session VWAP current as landed minutes stream in.
 
     Each batch upserts the futures' 1m winners into the store, then recomputes
-    every session touched by a bar of the batch from the current store and
-    replaces that session's VWAP rows, so a corrected bar revises its own row and
-    all later rows of its session.
+    every session touched by a bar of the batch from the current store, so a
+    corrected bar revises its own row and all later rows of its session. Minutes
+    that no longer have volume lose their row.
     """
     futures = instruments.where(F.col("kind") == "future")
     store = bar_store(store_root)
@@ -224,9 +224,11 @@ def stream_session_vwap(
         # A session's bars (09:00 local onwards) all fall on its own UTC date.
         periods = sorted({r.p for r in sessions.select(F.date_format("session_date", "yyyy-MM").alias("p")).distinct().collect()})
         bars = store.read_physical(s).where(store.partition_filter([("1m", p) for p in periods]))
-        inputs = vwap_input(bars).join(sessions, ["symbol", "session_date"], "left_semi")
-        rows = compute_session_vwap(inputs).select(*VWAP_COLUMNS)
-        table.upsert(rows, journal, "vwap", replace_groups=sessions, extra_parts=[(p,) for p in periods])
+        minutes = in_session(bars).join(sessions, ["symbol", "session_date"], "left_semi")
+        traded = F.coalesce(F.col("volume") > 0, F.lit(False))
+        rows = compute_session_vwap(minutes.where(traded)).select(*VWAP_COLUMNS)
+        silent = minutes.where(~traded).select("timestamp", "symbol", F.lit(True).alias(GONE))
+        table.upsert(rows.unionByName(silent, allowMissingColumns=True), journal, "vwap")
 
     writer = landed_stream(spark, landed_dir, max_files_per_trigger).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint

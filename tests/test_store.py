@@ -12,7 +12,7 @@ from barwright.plans.compaction import compact_cold
 from barwright.schema import BAR_SCHEMA, LANDED_SCHEMA, SETUPS_SCHEMA
 from barwright.sources import files
 from barwright.sources.export import export_csv, read_csv
-from barwright.sources.store import Journal, bar_store, last_arrival_wins
+from barwright.sources.store import MERGE_AFTER, Journal, bar_store, vwap_table
 from barwright.streaming.landed import stream_name
 
 UTC = dt.timezone.utc
@@ -130,8 +130,8 @@ def test_journal_skips_finished_steps(spark):
     events = []
     j = Journal(spark, root, "same", events.append)
     incoming = store.add_partition_columns(stored(spark, [("2024-01-15 09:00:00", "A", "5")]))
-    store.upsert(incoming, j, "bars", order=last_arrival_wins())
-    store.upsert(incoming, j, "bars", order=last_arrival_wins())
+    store.upsert(incoming, j, "bars")
+    store.upsert(incoming, j, "bars")
     assert events[-1] == "bars:skipped"
 
 
@@ -146,7 +146,7 @@ def one_row_upsert(spark, root, day, batch, stop=None):
 
     store = bar_store(root)
     incoming = store.add_partition_columns(stored(spark, [(f"2024-01-{day} 09:00:00", "A", "5")]))
-    store.upsert(incoming, Journal(spark, root, batch, hook), "bars", order=last_arrival_wins())
+    store.upsert(incoming, Journal(spark, root, batch, hook), "bars")
     return sorted(r.timestamp.day for r in store.read(spark).collect())
 
 
@@ -170,21 +170,49 @@ def test_an_old_batch_resumed_later_keeps_newer_rows(spark):
     assert one_row_upsert(spark, root, 16, "a") == [15, 16, 17]
 
 
-def test_a_half_written_switch_is_ignored(spark):
+def test_a_write_stopped_before_its_end_is_ignored_and_listed(spark):
     root = fresh(spark, "half") + "/store"
     store = ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1")]), root)
-    assert files.create_text(spark, f"{root}/_switches/{store.current(spark).number + 1:012d}", '{"step": "x", "fold')
-    assert store.read(spark).count() == 1
-    assert one_row_upsert(spark, root, 16, "a") == [15, 16]
+    assert store.unused_folders(spark) == []
+    with pytest.raises(Stopped):
+        one_row_upsert(spark, root, 16, "a", "bars:staged")
+    files.touch(spark, f"{root}/_current.json.12345678")
+    assert store.read(spark).count() == 1 and len(store.unused_folders(spark)) == 1
+    assert one_row_upsert(spark, root, 17, "b") == [15, 17]
+
+
+def test_an_upsert_adds_only_its_own_rows_and_many_are_merged(spark):
+    root = fresh(spark, "added") + "/store"
+    store = ingest.seed_store(stored(spark, [(f"2024-01-{d} 09:00:00", "A", "1") for d in range(10, 30)]), root)
+    one_row_upsert(spark, root, 15, "first")
+    _, added = store.current(spark).folders[("1H", "2024-01")]
+    assert spark.read.parquet(f"{root}/{added}").count() == 1
+    for k in range(MERGE_AFTER):
+        days = one_row_upsert(spark, root, 16 + k, f"more-{k}")
+    assert days == list(range(10, 30)) and len(store.current(spark).folders[("1H", "2024-01")]) <= 2
+    assert store.read(spark).where("close = 5").count() == 1 + MERGE_AFTER
 
 
-def test_a_month_that_becomes_empty_is_gone(spark):
-    root = fresh(spark, "emptied") + "/store"
+def test_compaction_leaves_finished_months_alone(spark):
+    root = fresh(spark, "cold") + "/store"
     store = ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1"), ("2024-02-15 09:00:00", "A", "1")]), root)
-    groups = spark.createDataFrame([("A",)], "symbol string")
-    nothing = spark.createDataFrame([], BAR_SCHEMA)
-    store.upsert(nothing, Journal(spark, root, "b"), "bars", replace_groups=groups, extra_parts=[("1H", "2024-01")])
-    assert [r.timestamp.month for r in store.read(spark).collect()] == [2]
+    assert compact_cold(spark, store, "2024-06-01") == [("1H", "2024-01"), ("1H", "2024-02")]
+    assert compact_cold(spark, store, "2024-06-01") == []
+    one_row_upsert(spark, root, 16, "late")
+    assert compact_cold(spark, store, "2024-06-01") == [("1H", "2024-01")]
+    assert store.read(spark).count() == 3 and len(store.unused_folders(spark)) >= 1
+
+
+def test_withdrawn_vwap_rows_are_gone(spark):
+    table = vwap_table(fresh(spark, "withdrawn") + "/vwap")
+    rows = [(ts(f"2024-01-15 09:0{k}:00"), "A", dt.date(2024, 1, 15), D(k)) for k in range(3)]
+    schema = "timestamp timestamp, symbol string, session_date date, vwap decimal(18,5)"
+    full = spark.createDataFrame(rows, schema).selectExpr("*", *(f"vwap AS {c}" for c in ("upper_1", "lower_1", "upper_2", "lower_2")))
+    table.write_all(full)
+    table.upsert(full.where("vwap = 1").withColumn("gone", F.lit(True)), Journal(spark, table.root, "a"), "vwap")
+    assert sorted(r.vwap for r in table.read(spark).collect()) == [0, 2]
+    table.upsert(full.where("vwap = 1"), Journal(spark, table.root, "b"), "vwap")
+    assert table.read(spark).count() == 3
 
 
 def test_streams_have_names_of_their_own(spark):
