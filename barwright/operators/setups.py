@@ -1,12 +1,11 @@
-"""Hand-labelled chart setups: the bars inside each setup's window, and a
-pattern-level outcome model that scores setups not judged yet."""
+"""Hand-labelled chart setups: the bars inside each setup's window, what they did, and the move that followed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.timecols import MICROS_PER_DAY, utc_date
+from barwright.functions.timecols import MICROS_PER_HOUR, utc_date
 from barwright.operators.bars import BAR_COLUMNS, resample
 from barwright.schema import DERIVED_TIMEFRAME
 
@@ -84,56 +83,16 @@ def normalized_pattern(c: str = "pattern") -> F.Column:
     return F.regexp_replace(F.regexp_replace(F.lower(F.trim(F.col(c))), r"[\s_\-]+", "_"), r"^_+|_+$", "")
 
 
-def outcome_model(setups: DataFrame, prior_weight: float = 2.0) -> DataFrame:
-    """Success rates per (pattern, direction) from judged setups, smoothed toward
-    the overall success rate with ``prior_weight`` pseudo-setups (a Beta prior).
-
-    The overall rate is one scalar aggregate; everything else is a grouped count.
-    """
-    judged = setups.where(F.col("outcome").isNotNull()).select(
-        normalized_pattern().alias("pattern_key"),
-        F.lower(F.trim(F.col("direction"))).alias("direction_key"),
-        "outcome",
-    )
-    base = judged.agg(F.avg("outcome")).first()[0]
-    base = 0.5 if base is None else float(base)
-    groups = judged.groupBy("pattern_key", "direction_key").agg(
-        F.count(F.lit(1)).alias("judged"), F.sum("outcome").cast("long").alias("worked")
-    )
-    rate = (F.col("worked") + F.lit(prior_weight * base)) / (F.col("judged") + F.lit(prior_weight))
-    return groups.withColumn("success_rate", rate)
-
-
-def score_setups(setups: DataFrame, model: DataFrame, prior_rate: float | None = None) -> DataFrame:
-    """Scores setups not judged yet with their pattern's smoothed success rate;
-    an unseen (pattern, direction) falls back to the pattern's rate in any
-    direction, then to ``prior_rate`` (0.5 when not given)."""
-    pending = setups.where(F.col("outcome").isNull()).select(
-        "setup_id", "symbol", "timeframe", "start_ts", "end_ts", "pattern", "direction",
-        normalized_pattern().alias("pattern_key"),
-        F.lower(F.trim(F.col("direction"))).alias("direction_key"),
-    )
-    any_direction = model.groupBy("pattern_key").agg(
-        (F.sum("worked") / F.sum("judged")).alias("_pattern_rate"), F.sum("judged").alias("_pattern_judged")
-    )
-    scored = pending.join(
-        model.select("pattern_key", "direction_key", "judged", "success_rate"),
-        pending["pattern_key"].eqNullSafe(model["pattern_key"]) & pending["direction_key"].eqNullSafe(model["direction_key"]),
-        "left",
-    ).drop(model["pattern_key"]).drop(model["direction_key"])
-    scored = scored.join(any_direction, "pattern_key", "left")
-    fallback = F.lit(prior_rate if prior_rate is not None else 0.5)
-    return scored.select(
-        "setup_id", "symbol", "timeframe", "start_ts", "end_ts", "pattern", "direction", "pattern_key",
-        F.coalesce(F.col("judged"), F.lit(0)).cast("long").alias("support"),
-        F.coalesce(F.col("success_rate"), F.col("_pattern_rate"), fallback).alias("score"),
-    )
-
-
 def window_features(setups: DataFrame, bars: DataFrame) -> DataFrame:
     """Per setup: bars in its window, the move from first open to last close in
-    percent, and the window's high-low range as a percentage of its low."""
-    inside = setup_window_bars(setups, bars)
+    percent, and the window's high-low range as a percentage of its low.
+
+    3H bars count once all their hours lie in the window, so nothing after it matters.
+    """
+    windows = setups.select("setup_id", "symbol", "timeframe", "start_ts", "end_ts")
+    inside = _inside_windows(windows, _with_derived(bars))
+    whole = F.unix_micros("timestamp") + 2 * MICROS_PER_HOUR <= F.unix_micros("end_ts")
+    inside = inside.where((F.col("timeframe") != DERIVED_TIMEFRAME) | whole)
     agg = inside.groupBy("setup_id").agg(
         F.count(F.lit(1)).alias("window_bars"),
         F.min_by("open", "timestamp").alias("_first_open"),

@@ -45,7 +45,6 @@ def compact_cold(
     journal = Journal(spark, store.root, batch_id or f"compact-{uuid.uuid4().hex[:12]}")
 
     def build(ps, snapshot):
-        cold = store.read_physical(spark, snapshot).where(store.partition_filter(ps))
-        return store._clustered(cold)
+        return store._clustered(store.read_physical(spark, ps, snapshot))
 
     return store.replace_partitions(build, parts, journal, "compact", compression="zstd", kind=_COMPACTED)

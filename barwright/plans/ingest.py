@@ -97,8 +97,7 @@ def derive_3h(store: PartitionedTable, periods: Sequence[str], journal: Journal,
     parts = [(DERIVED_TIMEFRAME, p) for p in sorted(set(periods))]
 
     def build(ps, snapshot):
-        months = [p[1] for p in ps]
-        hourly = store.read_physical(spark, snapshot).where((F.col("timeframe") == "1H") & F.col("period").isin(months))
+        hourly = store.read_physical(spark, [("1H", p[1]) for p in ps], snapshot)
         derived = bar_ops.resample(hourly, "1H", DERIVED_TIMEFRAME)
         return store._clustered(store.add_partition_columns(derived))
 

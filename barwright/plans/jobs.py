@@ -21,7 +21,7 @@ from barwright.operators import bars as bar_ops
 from barwright.operators import contracts, fetching
 from barwright.operators import instruments as inst_ops
 from barwright.operators import landed as landed_ops
-from barwright.operators import quality, sessions, setups
+from barwright.operators import quality, sessions, setup_model, setups
 from barwright.plans import ingest, vwap
 from barwright.plans.compaction import compact_cold
 from barwright.plans.sql import run_sql
@@ -392,13 +392,17 @@ def setup_forward_returns(spark, tables_dir, horizon=10):
 
 
 def setup_outcome_model(spark, tables_dir):
-    """Score setups not judged yet by the smoothed success rate of their pattern,
-    with the move and range of the bars inside each setup's window."""
-    labelled = read_table(spark, tables_dir, "labelled_setups")
-    model = setups.outcome_model(labelled)
-    scored = setups.score_setups(labelled, model)
-    features = setups.window_features(labelled.where(F.col("outcome").isNull()), _stored(spark, tables_dir))
-    return scored.join(features, "setup_id", "left")
+    """Score setups not judged yet by a model learned from the judged ones."""
+    labelled = setup_model.described(read_table(spark, tables_dir, "labelled_setups"), _stored(spark, tables_dir))
+    weights = setup_model.word_weights(labelled.where("outcome IN (0, 1)"))
+    pending = labelled.where("outcome IS NULL")
+    kept = ["setup_id", "symbol", "timeframe", "start_ts", "end_ts", "pattern", "direction", "window_bars", "window_move_pct", "window_range_pct"]
+    return pending.select(*kept).join(setup_model.success_scores(pending, weights), "setup_id")
+
+
+def setup_model_holdout(spark, tables_dir):
+    """Check the setup model on the newest judged setups, which it has not seen."""
+    return setup_model.holdout_scores(read_table(spark, tables_dir, "labelled_setups"), _stored(spark, tables_dir))
 
 
 def sql_query(spark, tables_dir, text=None, args=None):

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,9 +129,13 @@ class PartitionedTable:
         found = json.loads(files.read_text(spark, self._pointer))
         return Snapshot(found["number"], {tuple(values): folders for values, folders in found["folders"]}, found["step"])
 
-    def read_physical(self, spark: SparkSession, snapshot: Snapshot | None = None) -> DataFrame:
-        """All columns of the files, one row per key: the newest arrival."""
-        folders = (snapshot or self.current(spark)).folders.values()
+    def read_physical(self, spark: SparkSession, parts: Iterable[tuple[str, ...]] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
+        """All columns of the files of ``parts`` (all, if None), one row per key: the newest arrival.
+
+        Only the folders of these partitions are listed.
+        """
+        present = (snapshot or self.current(spark)).folders
+        folders = [present[tuple(p)] for p in (present if parts is None else parts) if tuple(p) in present]
         whole = [f[0] for f in folders if len(f) == 1 and _ADDED not in f[0]]
         added = [name for f in folders if len(f) > 1 or _ADDED in f[0] for name in f]
         schema = T.StructType([*self.file_schema.fields, T.StructField("version", T.StringType())])
@@ -168,7 +172,12 @@ class PartitionedTable:
         ``start`` / ``end`` bound ``timestamp`` (both inclusive); they are also
         turned into predicates on ``period`` so only matching month folders are read.
         """
-        df = self.read_physical(spark)
+        snapshot, parts = self.current(spark), None
+        if "period" in self.partitions:
+            first = period_of(start) if start is not None else ""
+            last = period_of(end) if end is not None else "9999-99"
+            parts = [p for p in snapshot.folders if first <= p[self.partitions.index("period")] <= last]
+        df = self.read_physical(spark, parts, snapshot)
         if start is not None:
             df = df.where(F.col("timestamp") >= instant_lit(start))
             if "period" in self.partitions:
@@ -184,31 +193,6 @@ class PartitionedTable:
         """Partition value tuples of the current version."""
         return sorted(self.current(spark).folders)
 
-    def partition_filter(self, parts: Iterable[Sequence[str]]) -> Column:
-        """Predicate selecting the given partitions (prunes the folder listing)."""
-        parts = [tuple(p) for p in parts]
-        if not parts:
-            return F.lit(False)
-        if len(self.partitions) == 1:
-            return F.col(self.partitions[0]).isin([p[0] for p in parts])
-        first, rest = self.partitions[0], self.partitions[1:]
-        by_first: dict[str, list[tuple[str, ...]]] = {}
-        for p in parts:
-            by_first.setdefault(p[0], []).append(p[1:])
-        cond = F.lit(False)
-        for v, tails in sorted(by_first.items()):
-            if len(rest) == 1:
-                inner = F.col(rest[0]).isin(sorted({t[0] for t in tails}))
-            else:
-                inner = F.lit(False)
-                for t in tails:
-                    clause = F.lit(True)
-                    for n, tv in zip(rest, t):
-                        clause = clause & (F.col(n) == tv)
-                    inner = inner | clause
-            cond = cond | ((F.col(first) == v) & inner)
-        return cond
-
     # -- writing ------------------------------------------------------------------
 
     def _ordered(self, df: DataFrame) -> DataFrame:
@@ -276,7 +260,7 @@ class PartitionedTable:
     def merged(self, spark: SparkSession, incoming: DataFrame, parts, snapshot: Snapshot) -> DataFrame:
         """New contents of partitions ``parts``: the stored rows, replaced by those of ``incoming`` with their keys."""
         new = self.add_partition_columns(incoming)
-        old = self.read_physical(spark, snapshot).where(self.partition_filter(parts)).join(new.select(*self.key), list(self.key), "left_anti")
+        old = self.read_physical(spark, parts, snapshot).join(new.select(*self.key), list(self.key), "left_anti")
         return self._clustered(old.select(*self.physical_columns).unionByName(new))
 
     def touched_partitions(self, incoming: DataFrame) -> list[tuple[str, ...]]:
@@ -305,7 +289,7 @@ class PartitionedTable:
         folders = self.current(spark).folders
         crowded = [p for p in written if len(folders[p]) > MERGE_AFTER]
         if crowded:
-            self.publish(spark, lambda base: self._clustered(self.read_physical(spark, base).where(self.partition_filter(crowded))), crowded, "merge")
+            self.publish(spark, lambda base: self._clustered(self.read_physical(spark, crowded, base)), crowded, "merge")
         return written
 
     def replace_partitions(

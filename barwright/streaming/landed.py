@@ -179,7 +179,7 @@ def stream_resample_hourly(
         typed = landed_ops.normalize_bars(landed_ops.accepted(batch, instruments).where(F.col("timeframe") == "1m"))
         touched = typed.select("symbol", bucket_start("timestamp", 3600).alias("_hour")).distinct()
         periods = [("1m", r.p) for r in touched.select(utc_period("_hour").alias("p")).distinct().collect()]
-        current = minutes.read_physical(s).where(minutes.partition_filter(periods))
+        current = minutes.read_physical(s, periods)
         current = current.withColumn("_hour", bucket_start("timestamp", 3600)).join(touched, ["symbol", "_hour"], "left_semi")
         rebuilt = resample(current, "1m", "1H", 3600)
         hourly.upsert(rebuilt, journal, "hourly")
@@ -223,7 +223,7 @@ def stream_session_vwap(
         sessions = typed.select("symbol", local_date("timestamp").alias("session_date")).distinct()
         # A session's bars (09:00 local onwards) all fall on its own UTC date.
         periods = sorted({r.p for r in sessions.select(F.date_format("session_date", "yyyy-MM").alias("p")).distinct().collect()})
-        bars = store.read_physical(s).where(store.partition_filter([("1m", p) for p in periods]))
+        bars = store.read_physical(s, [("1m", p) for p in periods])
         minutes = in_session(bars).join(sessions, ["symbol", "session_date"], "left_semi")
         traded = F.coalesce(F.col("volume") > 0, F.lit(False))
         rows = compute_session_vwap(minutes.where(traded)).select(*VWAP_COLUMNS)

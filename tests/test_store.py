@@ -1,13 +1,14 @@
 """Store layout, keyed upserts, compaction, CSV export and plan shape."""
 
 import datetime as dt
+import re
 import uuid
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.plans import ingest, jobs
+from barwright.plans import ingest, jobs, vwap
 from barwright.plans.compaction import compact_cold
 from barwright.schema import BAR_SCHEMA, LANDED_SCHEMA, SETUPS_SCHEMA
 from barwright.sources import files
@@ -258,3 +259,31 @@ def test_scan_prunes_columns(spark, sf001):
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "open" not in read_schema and "volume" in read_schema
     assert "PushedFilters" in plan and "GreaterThan(volume,0)" in plan
+
+
+def test_chart_feed_reads_only_the_months_of_its_window(spark, sf001):
+    store = ingest.seed_store(jobs._stored(spark, sf001), fresh(spark, "feed") + "/store")
+    instruments = spark.read.parquet(f"{sf001}/instruments.parquet")
+    table = vwap.backfill_vwap(spark, store.read(spark), instruments, f"{store.root}-vwap")
+    feed = vwap.chart_feed(spark, store.root, table.root, instruments, "2025-12-20", days=10)
+    months = {period for f in feed.inputFiles() if "/version=" in f for period in re.findall("period=([0-9-]+)", f)}
+    assert feed.count() > 0 and months == {"2025-12"}
+
+
+def test_derived_timeframes_are_written_once(spark):
+    minutes = [(ts(f"2024-01-15 09:{m:02d}:00"), s, "1m", D(m), D(m), D(m), D(m), 1) for m in range(12) for s in ("A", "B")]
+    store = ingest.seed_store(spark.createDataFrame(minutes, BAR_SCHEMA), fresh(spark, "ladder") + "/store")
+    only_a = spark.createDataFrame([("A",)], "symbol string")
+    ladder = [("1m", "5m", 300), ("5m", "10m", 600)]
+    ingest.store_derived_timeframes(spark, store.root, only_a, ladder)
+    found = {(r.timeframe, r.timestamp.minute): (r.open, r.close, r.volume) for r in store.read(spark).where("timeframe != '1m'").collect()}
+    assert found == {("5m", 0): (0, 4, 5), ("5m", 5): (5, 9, 5), ("5m", 10): (10, 11, 2), ("10m", 0): (0, 9, 10), ("10m", 10): (10, 11, 2)}
+    before = store.current(spark)
+    ingest.store_derived_timeframes(spark, store.root, only_a, ladder)
+    assert store.current(spark) == before
+
+
+def test_a_table_with_offending_keys_is_refused(spark):
+    row = ("2024-01-15 09:00:00", "A", "1")
+    with pytest.raises(ValueError, match="not unique"):
+        ingest.seed_store(stored(spark, [row, row]), fresh(spark, "refused") + "/store")
