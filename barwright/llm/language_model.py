@@ -140,10 +140,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
-    """The frequent words: as many whole steps of frequency, from the top, as fit in ``FREQUENT``."""
-    steps = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).toPandas()
-    fit = steps["n"][steps["count"].cumsum() <= FREQUENT]
-    rows = counts.where(F.col("n") >= (int(fit.min()) if len(fit) else 1 << 62)).toArrow()
+    """The ``FREQUENT`` most frequent words, ties settled by their hashes."""
+    rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     word, count = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(word)
     word, count = word[order], count[order]

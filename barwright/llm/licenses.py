@@ -46,7 +46,7 @@ FAMILIES = [
     ("cddl", "development and distribution", "common development and distribution"),
     ("cecill", "cecill", "cecill(?: [bc])?"),
     ("cpl", "common public", "common public"),
-    ("creative-commons", "creative commons", "creative commons(?: (?:attribution|noncommercial|sharealike|noderivatives|share alike|non commercial|no derivatives))*"),
+    ("creative-commons", "creative commons", "creative commons(?: (?:attribution|noncommercial|sharealike|noderivatives|share alike|non commercial|no derivatives)){0,6}"),
     ("ecl", "educational community", "educational community"),
     ("efl", "eiffel", "eiffel forum"),
     ("epl", "eclipse", "eclipse(?: public)?"),
@@ -98,15 +98,35 @@ FAMILIES = [
 
 #: What puts a text under a license whose name follows, also without the word "license".
 _GRANTS = ("licensed under", "released under", "distributed under", "published under", "available under", "provided under")
-_VERSION = r"(?:(?: version| v)? ?v?\d+(?: \d+)*)?"
+_VERSION = r"(?:(?: version| v)? ?v?\d+(?: \d+){0,2})?"
 #: Rank, confidence and form of a statement; each is made for every family.
 FORMS = [
     (3, 1.0, f"(?:{'|'.join(_GRANTS)})" + r" (?:the |a |an )?(?:terms of the )?{name}(?: public)?(?: licen[sc]e)?" + _VERSION),
     (2, 0.9, r"spdx licen[sc]e identifier {name}" + _VERSION),
     (1, 0.7, r"{name}(?: public)? licen[sc]e" + _VERSION),
 ]
-#: Every form and every base phrase holds one of these.
-_GATES = ("license", "licence", *_GRANTS)
+#: Label, keyword and sentence of licenses whose text or notice can stand without their name.
+SENTENCES = [
+    ("apache", "unless required by applicable law", "unless required by applicable law or agreed to in writing software distributed under"),
+    ("boost", "person or organization obtaining", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("cc-by", "redistribute the material", "(?:share )?copy and redistribute the material in any medium or format"),
+    ("cc0", "neighboring rights", "waived all copyright and related or neighboring rights"),
+    ("epl", "accompanying materials", "this program and the accompanying materials are made available under the terms of"),
+    ("gpl", "redistribute it and or modify", "(?:is free software )?you can redistribute it and or modify it under the terms of"),
+    ("isc", "with or without fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("mit", "any person obtaining", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mpl", "source code form", "this source code form is subject to the terms of"),
+    ("ncsa", "deal with the software", "to deal with the software without restriction"),
+    ("ofl", "reserved font name", "with reserved font name"),
+    ("postgresql", "documentation for any purpose", "permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "any express or implied warranty in no event", "without any express or implied warranty in no event will the authors be held liable"),
+]
+#: Rank and confidence of such a sentence.
+_SENTENCE = (4, 0.95)
+#: Every form, sentence and base phrase holds one of these.
+_GATES = ("license", "licence", *_GRANTS, *(keyword for _, keyword, _ in SENTENCES))
 
 
 def folded(text: Column) -> Column:
@@ -115,7 +135,8 @@ def folded(text: Column) -> Column:
 
 def rules() -> list[tuple[str, str, int, float, str]]:
     """Label, keyword, rank, confidence and expression of all rules."""
-    return [(label, keyword, rank, confidence, form.replace("{name}", name)) for label, keyword, name in FAMILIES for rank, confidence, form in FORMS]
+    named = [(label, keyword, rank, confidence, form.replace("{name}", name)) for label, keyword, name in FAMILIES for rank, confidence, form in FORMS]
+    return named + [(label, keyword, *_SENTENCE, sentence) for label, keyword, sentence in SENTENCES]
 
 
 def _places(text: Column, pattern: Column) -> Column:

@@ -293,3 +293,38 @@ def test_quality_on_labels_held_out(spark, data_root):
     docs = documents(spark, ODD)
     weights = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r.score for r in quality.score(docs, weights).collect()} == {0.5}
+
+
+def test_license_texts_without_a_name_and_long_repetitions(spark):
+    numbers = " ".join(str(k) for k in range(20_000))
+    texts = {  # made-up documents around the sentences of well-known licenses
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms,\n with or without\n modification, are permitted provided": "bsd",
+        "you can redistribute it and/or modify it under the terms of": "gpl",
+        f"MIT License {numbers}": "mit",
+        "licensed under creative commons " + "attribution " * 20_000: "creative-commons",
+        "the source and binary forms of a word": "",
+    }
+    rows = {r.doc_id: r for r in licenses.license_statements(documents(spark, list(texts))).collect()}
+    assert [rows[k].labels for k in range(len(texts))] == list(texts.values())
+
+
+def test_base_license_phrases_against_a_plain_scanner(spark):
+    random = np.random.default_rng(4)
+    pieces = ["MIT", "license", "Apache", "General", "public", "GNU", "lesser", "-", "\n", ", ", "é", "x1", "permit", "License:"]
+    texts = [*ODD, *(" ".join(random.choice(pieces, 60)) for _ in range(60))]
+    rows = {r.doc_id: r for r in licenses.license_statements(documents(spark, texts)).collect()}
+    for doc, text in enumerate(texts):
+        folded = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
+        places = {label: [k for k in range(len(found)) if found[k : k + phrase.count(" ") + 1] == phrase.split()] for phrase, label in licenses.BASE.items()}
+        starts = sorted(k for p in places.values() for k in p)
+        expected = (len(found), len(starts), starts[0] if starts else None, starts[-1] if starts else None, ",".join(sorted(k for k, p in places.items() if p)))
+        assert tuple(rows[doc])[1:6] == expected
+
+
+def test_a_vocabulary_larger_than_the_limit_keeps_its_most_frequent_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 5)
+    counts = spark.createDataFrame([(k, 200_000 + k // 4) for k in range(40)], "word long, n long")
+    known = language_model.vocabulary(counts, 3)
+    assert sorted(known.hash.tolist()) == [32, 36, 37, 38, 39]
