@@ -22,7 +22,7 @@ from barwright.operators import contracts, fetching
 from barwright.operators import instruments as inst_ops
 from barwright.operators import landed as landed_ops
 from barwright.operators import quality, sessions, setup_model, setups
-from barwright.plans import ingest, vwap
+from barwright.plans import daily, ingest, vwap
 from barwright.plans.compaction import compact_cold
 from barwright.plans.sql import run_sql
 from barwright.schema import SETUPS_SCHEMA, TIMEFRAME_SECONDS
@@ -335,6 +335,14 @@ def ingest_history(spark, tables_dir, batch_id="history", on_progress=None, stor
     return bar_store(store_root).read(spark)
 
 
+def daily_update(spark, tables_dir):
+    """Fill a bar store and its VWAP table, run the nightly update on them and return its report."""
+    instruments = read_table(spark, tables_dir, "instruments")
+    store, root = _seeded_store(spark, tables_dir, "daily")
+    table = vwap.backfill_vwap(spark, store.read(spark), instruments, f"{root}-vwap")
+    return daily.daily_update(spark, table_path(tables_dir, "landed_bars"), instruments, root, table.root)
+
+
 def ingest_futures_minutes(spark, tables_dir):
     store, root = _seeded_store(spark, tables_dir, "futures")
     ingest.ingest_futures_minutes(
