@@ -186,12 +186,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, alike: float = 0.8,
     """
     found = stored(spark, repeated_lines(spark, docs, **settings), "repeated")
     repeats = stored(spark, found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("place").alias("_repeats")), "repeats")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("_repeats", k)), "\n")
+    kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("_repeats", k)), "\n")
 
     def cut(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-        joined = docs.join(repeats, F.col("doc_id") == F.col("_doc"), "left")
-        text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept)
-        return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+        joined = docs.select(F.struct("*").alias("row")).join(repeats, F.col("row.doc_id") == F.col("_doc"), "left")
+        text = F.when(F.col("_repeats").isNull(), F.col("row.text")).otherwise(kept)
+        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     copies = stored(spark, _copies(spark, docs, cut(docs, repeats), found, alike, width), "whole")
     return cut(docs, repeats.join(copies, F.col("_doc") == F.col("_copy"), "left_anti"))
