@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import bar_range, changed_columns, range_pct, two_decimals
-from barwright.functions.timecols import MICROS_PER_DAY, bucket_start, instant_lit, micros
-from barwright.schema import TIMEFRAME_SECONDS
+from barwright.functions.timecols import MICROS_PER_DAY, MICROS_PER_SECOND, bucket_start, instant_lit, micros
+from barwright.schema import DERIVED_TIMEFRAME, TIMEFRAME_SECONDS
 
 BAR_COLUMNS = ["timestamp", "symbol", "timeframe", "open", "high", "low", "close", "volume"]
 
@@ -241,3 +241,27 @@ def vendor_reconciliation(bars: DataFrame, vendor_timeframes: Sequence[str] = ("
         F.col("r_volume").alias("rebuilt_volume"),
         "mismatch",
     )
+
+
+def finished_context(bars: DataFrame, base: str = "15m", contexts: Sequence[str] = ("1H", "3H", "1D")) -> DataFrame:
+    """For each ``base`` bar and context timeframe, the latest context bar finished by the end of the base bar.
+
+    3H bars are built from the stored 1H ones. Bars are matched within their UTC
+    day, and each day starts from the last context bar of the days before it,
+    so a long series is never sorted in one task. Nothing that finishes later matters.
+    """
+    ends = lambda timeframe: micros("timestamp") + TIMEFRAME_SECONDS[timeframe] * MICROS_PER_SECOND
+    prices = [F.col(c).alias(f"context_{c}") for c in ("open", "high", "low", "close")]
+    found = F.struct(F.col("timestamp").alias("context_ts"), *prices)
+    rows = bars.where(F.col("timeframe") == base).select("symbol", F.explode(F.array(*map(F.lit, contexts))).alias("context"), ends(base).alias("_end"), F.lit(1).alias("_base"), "timestamp", "close", F.lit(None).alias("_found"))
+    for context in contexts:
+        source = resample(bars, "1H", context) if context == DERIVED_TIMEFRAME else bars.where(F.col("timeframe") == context)
+        rows = rows.unionByName(source.select("symbol", F.lit(context).alias("context"), ends(context).alias("_end"), F.lit(0).alias("_base"), "timestamp", "close", found.alias("_found")))
+    rows = rows.withColumn("_day", F.floor(F.col("_end") / MICROS_PER_DAY))
+    series = ["symbol", "context"]
+    days = rows.groupBy(*series, "_day").agg(F.max_by("_found", F.when(F.col("_base") == 0, F.col("_end"))).alias("_last"))
+    earlier = Window.partitionBy(*series).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*series, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy(*series, "_day").orderBy("_end", "_base").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = rows.withColumn("_seen", F.last("_found", ignorenulls=True).over(so_far)).where("_base = 1").join(carried, [*series, "_day"])
+    return seen.withColumn("_seen", F.coalesce("_seen", "_carried")).select("timestamp", *series, "close", "_seen.*")

@@ -85,6 +85,22 @@ def winners(landed: DataFrame, instruments: DataFrame, keep_run: bool = False) -
     return last_arrival(typed, ["timestamp", "symbol", "timeframe"], carry)
 
 
+def bar_versions(landed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Every version of each accepted landed bar, with the time it was valid.
+
+    A version begins when an arrival changes any value (``known_from``) and ends
+    when the next one begins (``known_until``, NULL for the current one). The rows
+    valid at a moment are the bars as they were known then, without later
+    corrections. Arrivals of one moment count as one, the largest ``request_id``.
+    """
+    key = ["timestamp", "symbol", "timeframe"]
+    arrivals = last_arrival(normalize_bars(accepted(landed, instruments)), [*key, "landed_at"], [*LANDED_VALUES, "request_id"])
+    by_arrival = Window.partitionBy(*key).orderBy("landed_at")
+    values = F.struct(*LANDED_VALUES)
+    changed = arrivals.withColumn("_same", values.eqNullSafe(F.lag(values).over(by_arrival))).where(~F.col("_same"))
+    return changed.select(*key, *LANDED_VALUES, F.col("landed_at").alias("known_from"), F.lead("landed_at").over(by_arrival).alias("known_until"))
+
+
 def latest_landed_bars(landed: DataFrame) -> DataFrame:
     """Last-arrived raw version of every landed bar, with copy count and first arrival."""
     order = arrival_order(["volume", "open", "high", "low", "close"])

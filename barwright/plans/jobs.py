@@ -109,6 +109,11 @@ def vendor_bar_reconciliation(spark, tables_dir):
     return bar_ops.vendor_reconciliation(_stored(spark, tables_dir))
 
 
+def timeframe_context(spark, tables_dir):
+    """The hourly, three-hour and daily bar already finished at every 15-minute bar."""
+    return bar_ops.finished_context(_stored(spark, tables_dir))
+
+
 def symbol_coverage(spark, tables_dir, symbol="KVX"):
     return quality.symbol_coverage(_stored(spark, tables_dir), symbol)
 
@@ -285,6 +290,11 @@ def latest_landed_bars(spark, tables_dir):
     return landed_ops.latest_landed_bars(_landed(spark, tables_dir))
 
 
+def bars_as_known(spark, tables_dir):
+    """Every version of each landed bar with the time it was valid."""
+    return landed_ops.bar_versions(_landed(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
 def landed_revisions(spark, tables_dir):
     return landed_ops.landed_revisions(_landed(spark, tables_dir))
 
