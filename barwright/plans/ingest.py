@@ -99,7 +99,7 @@ def derive_3h(store: PartitionedTable, periods: Sequence[str], journal: Journal,
     def build(ps, snapshot):
         hourly = store.read_physical(spark, [("1H", p[1]) for p in ps], snapshot)
         derived = bar_ops.resample(hourly, "1H", DERIVED_TIMEFRAME)
-        return store._clustered(store.add_partition_columns(derived))
+        return store.balanced(store.add_partition_columns(derived))
 
     store.replace_partitions(build, parts, journal, step)
 

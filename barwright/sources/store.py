@@ -249,6 +249,10 @@ class PartitionedTable:
         contiguous, sorted files; a hot symbol is split by time, not kept in one task."""
         return self._ordered(df.repartitionByRange(*self.partitions, *self.sort_columns))
 
+    def balanced(self, df: DataFrame) -> DataFrame:
+        """Sorted rows, gathered by partition and split by size. Unlike ``_clustered`` it computes ``df`` only once."""
+        return self._ordered(df.hint("rebalance", *self.partitions))
+
     def _write(self, df: DataFrame, path: str, mode: str, compression: str | None = None):
         spark = df.sparkSession
         writer = df.write.mode(mode).partitionBy(*self.partitions)
@@ -284,8 +288,7 @@ class PartitionedTable:
         spark = incoming.sparkSession
         if overwrite:
             return journal.run_step(step, self, lambda parts, base: self.merged(spark, incoming, parts, base), lambda: self.touched_partitions(incoming))
-        rows = self.add_partition_columns(incoming).hint("rebalance", *self.partitions)
-        written = journal.run_step(step, self, lambda parts, base: self._ordered(rows), kind="added")
+        written = journal.run_step(step, self, lambda parts, base: self.balanced(self.add_partition_columns(incoming)), kind="added")
         folders = self.current(spark).folders
         crowded = [p for p in written if len(folders[p]) > MERGE_AFTER]
         if crowded:
