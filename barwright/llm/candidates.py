@@ -1,4 +1,4 @@
-"""Compare the items that share a bucket: all of them, or as many as it takes to find their groups."""
+"""Compare as many items that share a bucket as it takes to find their groups."""
 
 from __future__ import annotations
 
@@ -14,9 +14,6 @@ from barwright.llm.tables import stored
 Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Narrow = Callable[[DataFrame], DataFrame]
 
-#: Indexed items of a bucket that are met together; larger buckets are dealt out in blocks.
-_BLOCK = 64
-
 
 def _texts_of_pairs(spark: SparkSession, pairs: DataFrame, texts: Callable[[DataFrame], DataFrame]) -> DataFrame:
     needed = stored(spark, pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed")
@@ -28,23 +25,6 @@ def _compared(spark: SparkSession, pairs: DataFrame, held: DataFrame, compare: C
     return stored(spark, pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long, similarity double"), "compared")
 
 
-def all_similar_pairs(spark: SparkSession, members: DataFrame, index: DataFrame, texts: Callable[[DataFrame], DataFrame], compare: Compare, threshold: float) -> DataFrame:
-    """Return every link (a, b, similarity) between a member and an indexed item of its bucket, once; a < b.
-
-    ``members`` and ``index`` have (item, bucket), and rows may repeat. For
-    ``texts`` and ``compare`` see ``group_links``.
-    """
-    ends = index.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"))
-    met = stored(spark, members.join(ends, "bucket").where("item != low OR item != high").select("bucket", "item").distinct(), "met")
-    indexed = stored(spark, index.select("bucket", "item").join(met.select("bucket").distinct(), "bucket", "left_semi").distinct(), "indexed")
-    blocks = stored(spark, indexed.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")), "blocks")
-    dealt = indexed.join(blocks, "bucket").select("bucket", F.pmod(F.xxhash64("item"), "blocks").cast("int").alias("block"), F.col("item").alias("other"))
-    asking = met.join(blocks, "bucket").select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "item")
-    pairs = asking.join(dealt, ["bucket", "block"]).where("item != other").select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-    pairs = stored(spark, pairs.distinct(), "pairs")
-    return _compared(spark, pairs, _texts_of_pairs(spark, pairs, texts), compare).where(F.col("similarity") >= threshold)
-
-
 def _leaders(indexed: DataFrame, count: int, links: DataFrame | None) -> DataFrame:
     """Up to ``count`` indexed items of every bucket, with their groups, with which its members are compared.
 

@@ -4,7 +4,9 @@ Two lines within ``edits`` edits of each other share at least one of the
 ``edits + 1`` segments into which either can be cut, at a place that moves by
 no more than the edits before it. Each line is therefore indexed by its own
 segments and looks up the substrings that a segment of an equally long or
-shorter line could match; what meets is checked by edit distance.
+shorter line could match; what meets is checked by edit distance. All lines that
+meet are compared, but only link counts and what joins them to groups leave a
+task, never a row per pair.
 """
 
 from __future__ import annotations
@@ -16,13 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.candidates import all_similar_pairs
 from barwright.llm.graph import components
 from barwright.llm.near_dedup import overlaps
 from barwright.llm.tables import stored
 
-#: Pairs whose edit distances are computed side by side.
+#: Pairs whose edit distances are computed side by side, and the characters these may hold.
 _TOGETHER = 4096
+_CHARACTERS = 1 << 22
+#: Lines of a bucket that one task compares with as many others; larger buckets are dealt out.
+_BLOCK = 2000
+#: Words as near-duplicate search counts them.
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
@@ -35,9 +41,11 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
     """
     out = np.full(len(left), edits + 1)
     pairs = [(len(a), k) if len(a) >= len(b) else (len(b), k) for k, (a, b) in enumerate(zip(left, right)) if abs(len(a) - len(b)) <= edits]
-    pairs.sort()
-    for at in range(0, len(pairs), _TOGETHER):
-        some = [k for _, k in pairs[at : at + _TOGETHER]]
+    pairs.sort(reverse=True)
+    at = 0
+    while at < len(pairs):
+        some = [k for _, k in pairs[at : at + max(1, min(_TOGETHER, _CHARACTERS // (pairs[at][0] + 1)))]]
+        at += len(some)
         longer = [max(left[k], right[k], key=len) for k in some]
         shorter = [min(right[k], left[k], key=len) for k in some]
         out[some] = _band_distances(longer, shorter, edits)
@@ -74,15 +82,6 @@ def _band_distances(longer: list[str], shorter: list[str], edits: int) -> np.nda
     return distance
 
 
-def _close(edits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = within_edits(batch.column("left_text").to_pylist(), batch.column("right_text").to_pylist(), edits)
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(-found.astype(np.float64))], names=["a", "b", "similarity"])
-
-    return run
-
-
 def lookup_places(edits: int) -> list[tuple[int, int, int]]:
     """(shorter by, segment, shift) of all substrings that a line looks up.
 
@@ -99,19 +98,93 @@ def lookup_places(edits: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def _keys(line: Column, length: Column, edits: int, own: bool = False) -> Column:
-    """The buckets of a line: its own segments (indexed) and, unless only these are asked for, its lookups in shorter lines."""
+def _keys(line: Column, length: Column, edits: int) -> Column:
+    """The buckets of a line, one for each of ``lookup_places``; where nothing is shorter or moved, it is a segment of its own."""
     keys = []
     for less, segment, move in lookup_places(edits):
-        if own and (less or move):
-            continue
         size = length - less
         begin = F.floor(size * segment / (edits + 1))
         piece = F.substring(line, (begin + 1 + move).cast("int"), (F.floor(size * (segment + 1) / (edits + 1)) - begin).cast("int"))
-        keys.append(F.struct(F.xxhash64(size, F.lit(segment), piece).alias("bucket"), F.lit(less == 0 and move == 0).alias("indexed")))
+        keys.append(F.xxhash64(size, F.lit(segment), piece))
     return F.array(*keys)
 
 
+def _own(edits: int) -> list[int]:
+    return [k for k, (less, _, move) in enumerate(lookup_places(edits)) if less == 0 and move == 0]
+
+
+def _join_groups(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Let rows that links (a, b) connect have the same leader, their first row."""
+    while True:
+        one, other = leader[a], leader[b]
+        if (one == other).all():
+            return leader
+        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+
+
+def _first_shared(left: np.ndarray, right: np.ndarray, own: list[int]) -> np.ndarray:
+    """The smallest bucket in which each pair of lines meets: a segment of one that the other looks up."""
+    first = np.full(len(left), np.iinfo(np.int64).max)
+    for one, other in ((left, right), (right, left)):
+        for k in own:
+            segment = one[:, k]
+            first = np.where((other == segment[:, None]).any(axis=1), np.minimum(first, segment), first)
+    return first
+
+
+def _linked(rows: pa.Table, edits: int) -> pa.RecordBatch:
+    """Compare the lines of whole groups; rows of a group follow each other."""
+    bucket, part, side, item = (rows.column(c).to_numpy() for c in ("bucket", "part", "side", "item"))
+    texts = rows.column("line").to_pylist()
+    n, own = len(item), _own(edits)
+    keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(n, -1)
+    length = np.array([len(t) for t in texts])
+    last = np.append(np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1, n)
+    end = last[np.searchsorted(last, np.arange(n), side="right")]
+    count, leader = np.zeros(n, np.int64), np.arange(n)
+    waiting, size = [], 0
+    left, step = np.arange(n), 0
+    while len(left):
+        step += 1
+        left = left[left + step < end[left]]
+        right = left + step
+        meet = ((side[left] != side[right]) | (side[left] == 2)) & (np.abs(length[left] - length[right]) <= edits)
+        a, b = left[meet], right[meet]
+        new = _first_shared(keys[a], keys[b], own) == bucket[a]
+        waiting.append((a[new], b[new]))
+        size += int(new.sum())
+        if size >= 16 * _TOGETHER or not len(left):
+            a, b = (np.concatenate(x) for x in zip(*waiting))
+            close = within_edits([texts[k] for k in a], [texts[k] for k in b], edits) <= edits
+            a, b = a[close], b[close]
+            count += np.bincount(a, minlength=n) + np.bincount(b, minlength=n)
+            leader = _join_groups(leader, a, b)
+            waiting, size = [], 0
+    found = np.flatnonzero(count)
+    return pa.record_batch([pa.array(item[found]), pa.array(item[leader[found]]), pa.array(count[found])], names=["a", "b", "links"])
+
+
+def _compare_groups(edits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            bucket, part = held.column("bucket").to_numpy(), held.column("part").to_numpy()
+            whole = int(np.flatnonzero((bucket != bucket[-1]) | (part != part[-1]))[-1:].sum() + 1) if (bucket[0], part[0]) != (bucket[-1], part[-1]) else 0
+            if whole:  # the last group may go on in the next batch
+                yield _linked(held.slice(0, whole), edits)
+                held = held.slice(whole)
+        if held is not None:
+            yield _linked(held, edits)
+
+    return run
+
+
 def _lines(docs: DataFrame, least: int) -> DataFrame:
     """Every line of at least ``least`` characters: doc_id, place, line, length, item."""
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
@@ -119,8 +192,34 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
     return rows.withColumn("item", F.xxhash64("line"))
 
 
+def line_links(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
+    """Return (a, b, links) for lines (item, line, length) within ``edits`` edits of others.
+
+    Rows (a, b) connect exactly the lines that links connect, and ``links``
+    adds up, over the rows of an a, to the number of different lines within the
+    edits of it. Lines may repeat.
+
+    A pair counts in the smallest bucket that it shares. The lines of a large
+    bucket are dealt into blocks, and each pair of blocks is a group of its own.
+    """
+    keyed = lines.select("item", F.explode(_keys(F.col("line"), F.col("length"), edits)).alias("bucket"))
+    ends = keyed.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"))
+    shared = stored(spark, ends.where("low < high").select("bucket"), "shared-buckets")
+    met = stored(spark, keyed.join(shared, "bucket", "left_semi").distinct(), "met")
+    held = lines.join(met.select("item").distinct(), "item", "left_semi").select("item", "line", "length").distinct()
+    held = stored(spark, held.select("item", "line", _keys(F.col("line"), F.col("length"), edits).alias("keys")), "held")
+    blocks = met.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    dealt = met.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
+    side = F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int"))
+    groups = dealt.select("bucket", part.alias("part"), side.alias("side"), "item").join(held, "item")
+    groups = groups.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    return stored(spark, groups.mapInArrow(_compare_groups(edits), "a long, b long, links long"), "line-links")
+
+
 def repeated_lines(spark: SparkSession, docs: DataFrame, *, edits: int = 2, least: int = 20, near: int = 40) -> DataFrame:
-    """Return every line that repeats an earlier one: doc_id, place, length, first_doc, class_id, n_links.
+    """Return every line that repeats an earlier one: doc_id, place, length, words, first_doc, class_id, n_links.
 
     Lines are compared without white space around them. Equal lines of at least
     ``least`` characters and lines of at least ``near`` characters within
@@ -130,22 +229,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, *, edits: int = 2, leas
     text has no lines; rows that share a doc_id count as one document.
     """
     lines = _lines(docs, least)
-    long = lines.where(F.col("length") >= near)
-    index, members = (long.select("item", F.explode(_keys(F.col("line"), F.col("length"), edits, own)).alias("key")).select("item", "key.*") for own in (True, False))
-
-    def texts(needed: DataFrame) -> DataFrame:
-        return long.select("item", F.col("line").alias("text")).join(needed, "item", "left_semi").dropDuplicates(["item"])
-
-    links = all_similar_pairs(spark, members, index, texts, _close(edits), -edits)
-    counts = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("item")).agg(F.count("*").alias("n_links"))
+    links = line_links(spark, lines.where(F.col("length") >= near), edits)
+    counts = links.groupBy(F.col("a").alias("item")).agg(F.sum("links").alias("n_links"))
     linked = components(spark, links).withColumnRenamed("node", "item").join(counts, "item")
     distinct = lines.groupBy("item").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))
     classed = distinct.join(linked, "item", "left").where("times > 1 OR component IS NOT NULL")
     classed = stored(spark, classed.select("item", "first", F.coalesce("component", "item").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "line-classes")
     firsts = classed.groupBy("class_id").agg(F.min("first").alias("first"))
     classed = stored(spark, classed.drop("first").join(firsts, "class_id"), "repeats")
-    found = lines.select("doc_id", "place", "length", "item").join(classed, "item").where(F.struct("doc_id", "place") != F.col("first"))
-    return found.select("doc_id", "place", "length", F.col("first.doc_id").alias("first_doc"), "class_id", "n_links")
+    lines = lines.select("doc_id", "place", "length", F.regexp_count("line", F.lit(_WORD)).alias("words"), "item")
+    found = lines.join(classed, "item").where(F.struct("doc_id", "place") != F.col("first"))
+    return found.select("doc_id", "place", "length", "words", F.col("first.doc_id").alias("first_doc"), "class_id", "n_links")
 
 
 def line_report(spark: SparkSession, docs: DataFrame, **settings) -> DataFrame:
