@@ -1,99 +1,76 @@
-"""Compare as many items that share a bucket as it takes to find their groups."""
+"""Compare all items that share a bucket, without a row per pair.
+
+The items of a bucket form a group that one task compares. A large bucket is
+dealt into blocks, and each pair of blocks is a group of its own, so no task
+holds more than two blocks. Only counts per item leave a task, and for each
+linked item another one that stands for all it is connected with.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.graph import components
-from barwright.llm.tables import stored
+#: The value of ``side`` where a block is compared with itself.
+_WITHIN = 2
 
-Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-Narrow = Callable[[DataFrame], DataFrame]
 
+def grouped(members: DataFrame, blocks: DataFrame, held: DataFrame) -> DataFrame:
+    """Return the rows of all groups, group by group: bucket, part, side, item and the columns of ``held``.
 
-def _texts_of_pairs(spark: SparkSession, pairs: DataFrame, texts: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    needed = stored(spark, pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed")
-    return stored(spark, texts(needed), "held")
+    ``members`` has (bucket, item) without repeats, ``blocks`` the number of
+    blocks (bucket, blocks: long), and ``held`` what a comparison needs of each
+    item.
+    """
+    dealt = members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
+    side = F.when(F.col("block") == F.col("other"), _WITHIN).otherwise((F.col("block") > F.col("other")).cast("int"))
+    rows = dealt.select("bucket", part.alias("part"), side.alias("side"), "item").join(held, "item")
+    return rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
 
 
-def _compared(spark: SparkSession, pairs: DataFrame, held: DataFrame, compare: Compare) -> DataFrame:
-    left, right = (held.select(F.col("item").alias(end), F.col("text").alias(name)) for end, name in (("a", "left_text"), ("b", "right_text")))
-    return stored(spark, pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long, similarity double"), "compared")
+def faces(side: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether rows of one group are to be compared: those of different blocks, or all of a single one."""
+    return (side != other) | (other == _WITHIN)
 
 
-def _leaders(indexed: DataFrame, count: int, links: DataFrame | None) -> DataFrame:
-    """Up to ``count`` indexed items of every bucket, with their groups, with which its members are compared.
+def group_ends(rows: pa.Table) -> np.ndarray:
+    """Where each group of the table ends."""
+    bucket, part = (rows.column(c).to_numpy() for c in ("bucket", "part"))
+    return np.append(np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1, len(bucket))
 
-    Once links are known, the items with most of them lead: what links to
-    several others may be the text that all of them were made from.
-    """
-    leader = F.struct("item", "group")
-    if links is None:
-        return indexed.groupBy("bucket").agg(F.min(leader).alias("low"), F.max(leader).alias("high")).select("bucket", F.array_distinct(F.array("low", "high")).alias("leaders"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count("*").alias("degree"))
-    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.coalesce("degree", F.lit(0)).desc(), "item"))
-    placed = indexed.join(degrees, "item", "left").withColumn("place", place).where(F.col("place") <= count)
-    return placed.groupBy("bucket").agg(F.collect_set(leader).alias("leaders"))
-
-
-def _undecided(spark: SparkSession, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members (bucket, item, indexed, group) of buckets that hold more than one group."""
-    grouped = members.join(groups.withColumnRenamed("node", "item"), "item", "left").select("bucket", "item", "indexed", F.coalesce("component", "item").alias("group"))
-    grouped = stored(spark, grouped, "grouped")
-    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("indexed").alias("any")).where("any AND low < high")
-    return stored(spark, grouped.join(several, "bucket", "left_semi"), "members")
-
-
-def group_links(spark: SparkSession, members: DataFrame, texts: Callable[[DataFrame], DataFrame], compare: Compare, threshold: float, narrow: Narrow | None = None) -> DataFrame:
-    """Return links (a, b, similarity) that join all items which similar items of shared buckets join; a < b.
-
-    ``members`` has (item, bucket, indexed); a bucket's members are compared
-    with indexed items only. Rows may repeat. ``texts`` returns (item, text)
-    for a table of items, and ``compare`` turns batches of (a, b, left_text,
-    right_text) into (a, b, similarity).
-
-    In each bucket the smallest and the largest indexed item lead, and all
-    members are compared with them. Two items that links already join, however
-    far around, need no comparison; all others go on to meet eight times as
-    many leaders, drawn from those that have not led yet, until the bucket is
-    one group or every indexed item has led. A large bucket of copies thus
-    costs two comparisons a member, and a member unlike all others is compared
-    with all of them in the end. To spare these, ``narrow`` may turn the
-    (item, text) of what the first round leaves into members of finer buckets,
-    in which any two similar items still meet.
-    """
-    members = members.withColumn("group", F.col("item"))
-    compared, held, links, count = None, None, None, 2
+
+def whole_groups(compare: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``compare`` to tables that hold whole groups only, however the batches cut them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            ends = group_ends(held)
+            if len(ends) > 1:  # the last group may go on in the next batch
+                yield compare(held.slice(0, ends[-2]))
+                held = held.slice(ends[-2])
+        if held is not None:
+            yield compare(held)
+
+    return run
+
+
+def join_groups(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Let rows that links (a, b) connect have the same leader, their first row."""
     while True:
-        leaders = stored(spark, _leaders(members.where("indexed"), count, links), "leaders")
-        alone = (F.size("leaders") == 1) & (F.col("leaders")[0]["item"] == F.col("item"))
-        met = stored(spark, members.join(leaders, "bucket").where(~alone), "met")
-        if met.isEmpty():
-            break
-        faced = met.select("item", "group", F.explode("leaders").alias("leader")).where("group != leader.group")
-        pairs = faced.select(F.least("item", "leader.item").alias("a"), F.greatest("item", "leader.item").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(spark, pairs, "pairs")
-        if held is None:  # later rounds compare some of the same items
-            held = _texts_of_pairs(spark, pairs, texts)
-        new = _compared(spark, pairs, held, compare)
-        compared = new if compared is None else compared.union(new)
-        links = compared.where(F.col("similarity") >= threshold)
-        led = F.exists("leaders", lambda leader: leader["item"] == F.col("item"))
-        left_over = stored(spark, met.where(~led).select("bucket", "item", "indexed"), "left-over")  # leaders have met all members
-        if left_over.isEmpty():
-            break
-        groups = components(spark, links)
-        members = _undecided(spark, left_over, groups)
-        if narrow is not None and not members.isEmpty():
-            finer = narrow(held.join(members.select("item").distinct(), "item", "left_semi"))
-            members = _undecided(spark, finer, groups)
-        count, narrow = count * 8, None
-    if links is None:
-        return spark.createDataFrame([], "a long, b long, similarity double")
-    return links
+        one, other = leader[a], leader[b]
+        if (one == other).all():
+            return leader
+        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]

@@ -11,13 +11,14 @@ task, never a row per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.llm.candidates import faces, group_ends, grouped, join_groups, whole_groups
 from barwright.llm.graph import components
 from barwright.llm.near_dedup import overlaps
 from barwright.llm.tables import stored
@@ -25,7 +26,7 @@ from barwright.llm.tables import stored
 #: Pairs whose edit distances are computed side by side, and the characters these may hold.
 _TOGETHER = 4096
 _CHARACTERS = 1 << 22
-#: Lines of a bucket that one task compares with as many others; larger buckets are dealt out.
+#: Lines in a block of a large bucket.
 _BLOCK = 2000
 #: Words as near-duplicate search counts them.
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -113,17 +114,6 @@ def _own(edits: int) -> list[int]:
     return [k for k, (less, _, move) in enumerate(lookup_places(edits)) if less == 0 and move == 0]
 
 
-def _join_groups(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Let rows that links (a, b) connect have the same leader, their first row."""
-    while True:
-        one, other = leader[a], leader[b]
-        if (one == other).all():
-            return leader
-        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-
-
 def _first_shared(left: np.ndarray, right: np.ndarray, own: list[int]) -> np.ndarray:
     """The smallest bucket in which each pair of lines meets: a segment of one that the other looks up."""
     first = np.full(len(left), np.iinfo(np.int64).max)
@@ -135,14 +125,14 @@ def _first_shared(left: np.ndarray, right: np.ndarray, own: list[int]) -> np.nda
 
 
 def _linked(rows: pa.Table, edits: int) -> pa.RecordBatch:
-    """Compare the lines of whole groups; rows of a group follow each other."""
-    bucket, part, side, item = (rows.column(c).to_numpy() for c in ("bucket", "part", "side", "item"))
+    """Count each line's links (a, links) within whole groups, and name a line (b) that stands for all it is connected with."""
+    bucket, side, item = (rows.column(c).to_numpy() for c in ("bucket", "side", "item"))
     texts = rows.column("line").to_pylist()
     n, own = len(item), _own(edits)
     keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(n, -1)
     length = np.array([len(t) for t in texts])
-    last = np.append(np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1, n)
-    end = last[np.searchsorted(last, np.arange(n), side="right")]
+    ends = group_ends(rows)
+    end = ends[np.searchsorted(ends, np.arange(n), side="right")]
     count, leader = np.zeros(n, np.int64), np.arange(n)
     waiting, size = [], 0
     left, step = np.arange(n), 0
@@ -150,7 +140,7 @@ def _linked(rows: pa.Table, edits: int) -> pa.RecordBatch:
         step += 1
         left = left[left + step < end[left]]
         right = left + step
-        meet = ((side[left] != side[right]) | (side[left] == 2)) & (np.abs(length[left] - length[right]) <= edits)
+        meet = faces(side[left], side[right]) & (np.abs(length[left] - length[right]) <= edits)
         a, b = left[meet], right[meet]
         new = _first_shared(keys[a], keys[b], own) == bucket[a]
         waiting.append((a[new], b[new]))
@@ -160,31 +150,12 @@ def _linked(rows: pa.Table, edits: int) -> pa.RecordBatch:
             close = within_edits([texts[k] for k in a], [texts[k] for k in b], edits) <= edits
             a, b = a[close], b[close]
             count += np.bincount(a, minlength=n) + np.bincount(b, minlength=n)
-            leader = _join_groups(leader, a, b)
+            leader = join_groups(leader, a, b)
             waiting, size = [], 0
     found = np.flatnonzero(count)
     return pa.record_batch([pa.array(item[found]), pa.array(item[leader[found]]), pa.array(count[found])], names=["a", "b", "links"])
 
 
-def _compare_groups(edits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch])
-            held = rows if held is None else pa.concat_tables([held, rows])
-            bucket, part = held.column("bucket").to_numpy(), held.column("part").to_numpy()
-            whole = int(np.flatnonzero((bucket != bucket[-1]) | (part != part[-1]))[-1:].sum() + 1) if (bucket[0], part[0]) != (bucket[-1], part[-1]) else 0
-            if whole:  # the last group may go on in the next batch
-                yield _linked(held.slice(0, whole), edits)
-                held = held.slice(whole)
-        if held is not None:
-            yield _linked(held, edits)
-
-    return run
-
-
 def _lines(docs: DataFrame, least: int) -> DataFrame:
     """Every line of at least ``least`` characters: doc_id, place, line, length, item."""
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
@@ -199,8 +170,7 @@ def line_links(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
     adds up, over the rows of an a, to the number of different lines within the
     edits of it. Lines may repeat.
 
-    A pair counts in the smallest bucket that it shares. The lines of a large
-    bucket are dealt into blocks, and each pair of blocks is a group of its own.
+    A pair counts in the smallest bucket that it shares.
     """
     keyed = lines.select("item", F.explode(_keys(F.col("line"), F.col("length"), edits)).alias("bucket"))
     ends = keyed.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"))
@@ -209,13 +179,8 @@ def line_links(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
     held = lines.join(met.select("item").distinct(), "item", "left_semi").select("item", "line", "length").distinct()
     held = stored(spark, held.select("item", "line", _keys(F.col("line"), F.col("length"), edits).alias("keys")), "held")
     blocks = met.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    dealt = met.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-    side = F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int"))
-    groups = dealt.select("bucket", part.alias("part"), side.alias("side"), "item").join(held, "item")
-    groups = groups.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-    return stored(spark, groups.mapInArrow(_compare_groups(edits), "a long, b long, links long"), "line-links")
+    compare = whole_groups(partial(_linked, edits=edits))
+    return stored(spark, grouped(met, blocks, held).mapInArrow(compare, "a long, b long, links long"), "line-links")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, *, edits: int = 2, least: int = 20, near: int = 40) -> DataFrame:
@@ -258,15 +223,24 @@ def line_report(spark: SparkSession, docs: DataFrame, **settings) -> DataFrame:
     return docs.select("doc_id", count.alias("n_lines")).join(found, "doc_id", "left").fillna(0, ["n_repeated", "n_links"])
 
 
-def _copies(spark: SparkSession, docs: DataFrame, cut: DataFrame, found: DataFrame, alike: float, width: int) -> DataFrame:
-    """Documents (_copy) at least ``alike`` to what is left of the earlier document that most of their repeats come from."""
+def _shingles(words: Column, width: int) -> Column:
+    return F.greatest(words - (width - 1), F.least(words, F.lit(1)))
+
+
+def _sources(docs: DataFrame, found: DataFrame, alike: float, width: int) -> DataFrame:
+    """Each document (a) with the earlier one (b) that most of its repeats come from, unless their lengths rule out a copy.
+
+    Two texts are no more alike than the shorter one's share of the longer, in
+    shingles. Of rows that share a doc_id nothing is ruled out.
+    """
     shared = found.where("first_doc < doc_id").groupBy("doc_id", "first_doc").agg(F.sum("length").alias("shared"))
-    pairs = stored(spark, shared.groupBy("doc_id").agg(F.max_by("first_doc", F.struct("shared", -F.col("first_doc"))).alias("b")).withColumnRenamed("doc_id", "a"), "sources")
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text"))
-    right = cut.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text")).join(pairs.select("b").distinct(), "b", "left_semi")
-    compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text").mapInArrow(overlaps(width), "a long, b long, similarity double")
-    copies = stored(spark, compared.groupBy("a", "b").agg(F.min("similarity").alias("similarity")).where(F.col("similarity") >= alike), "copies")
-    return copies.join(copies.select(F.col("a").alias("b")), "b", "left_anti").select(F.col("a").alias("_copy"))
+    pairs = shared.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("first_doc", F.struct("shared", -F.col("first_doc"))).alias("b"))
+    sizes = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))).alias("words"))
+    cut = found.groupBy("doc_id").agg(F.sum("words").alias("cut"))
+    left = sizes.select(F.col("doc_id").alias("a"), F.col("rows").alias("a_rows"), _shingles(F.col("words"), width).alias("a_size"))
+    right = sizes.join(cut, "doc_id", "left").select(F.col("doc_id").alias("b"), F.col("rows").alias("b_rows"), _shingles(F.col("words") - F.coalesce("cut", F.lit(0)), width).alias("b_size"))
+    near = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * alike - 1e-6
+    return pairs.join(left, "a").join(right, "b").where(near | (F.col("a_rows") > 1) | (F.col("b_rows") > 1)).select("a", "b")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, *, alike: float = 0.8, width: int = 5, **settings) -> DataFrame:
@@ -287,5 +261,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, alike: float = 0.8,
         text = F.when(F.col("_repeats").isNull(), F.col("row.text")).otherwise(kept)
         return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
-    copies = stored(spark, _copies(spark, docs, cut(docs, repeats), found, alike, width), "whole")
-    return cut(docs, repeats.join(copies, F.col("_doc") == F.col("_copy"), "left_anti"))
+    pairs = stored(spark, _sources(docs, found, alike, width), "sources")
+    sources = pairs.select(F.col("b").alias("doc_id")).distinct()
+    earlier = cut(docs.select("doc_id", "text").join(sources, "doc_id", "left_semi"), repeats.join(sources, F.col("_doc") == F.col("doc_id"), "left_semi"))
+    later = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text")).join(pairs, "a")
+    compared = later.join(earlier.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text")), "b").select("a", "b", "left_text", "right_text")
+    compared = compared.mapInArrow(overlaps(width), "a long, b long, similarity double")
+    copies = stored(spark, compared.groupBy("a", "b").agg(F.min("similarity").alias("similarity")).where(F.col("similarity") >= alike), "copies")
+    whole = copies.join(copies.select(F.col("a").alias("b")), "b", "left_anti").select(F.col("a").alias("_copy"))
+    return cut(docs, repeats.join(whole, F.col("_doc") == F.col("_copy"), "left_anti"))

@@ -11,18 +11,22 @@ Registers are joined into bands; texts that share a band are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.candidates import group_links
+from barwright.llm.candidates import faces, group_ends, grouped, join_groups, whole_groups
 from barwright.llm.graph import components
 from barwright.llm.tables import stored
 from barwright.llm.text_arrays import mix, shingles, text_slices, words
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Texts in a block of a large bucket, and the shingles these may have.
+_BLOCK = 1000
+_BLOCK_SHINGLES = 1_000_000
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -102,8 +106,8 @@ def _signed(width: int, bands: int, rows: int):
                 filled = np.bincount(docs, minlength=n) > 0
                 ends = np.concatenate(([0], np.cumsum(filled * bands))).astype(np.int32)
                 yield pa.record_batch(
-                    [part.column("doc_id"), *(pa.array(x.view(np.int64)) for x in whole), pa.ListArray.from_arrays(pa.array(ends), pa.array(key[filled].reshape(-1).view(np.int64)))],
-                    names=["doc_id", "text_a", "text_b", "bands"],
+                    [part.column("doc_id"), *(pa.array(x.view(np.int64)) for x in whole), pa.array(np.bincount(docs, minlength=n)), pa.ListArray.from_arrays(pa.array(ends), pa.array(key[filled].reshape(-1).view(np.int64)))],
+                    names=["doc_id", "text_a", "text_b", "size", "bands"],
                 )
 
     return run
@@ -130,43 +134,70 @@ def overlaps(width: int):
     return run
 
 
-def _numbered(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                keys, docs = shingles(words(part.column("text"), fold_case=True), width)
-                keys, docs, weights = weighted_sets(keys, docs)
-                sizes = np.bincount(docs, weights, part.num_rows).astype(np.int64)
-                place = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
-                keys, docs = np.repeat(keys, weights), np.repeat(docs, weights)
-                token = mix(keys + mix(place.astype(np.uint64))).view(np.int64)
-                yield pa.record_batch([part.column("item").take(pa.array(docs)), pa.array(token), pa.array(sizes[docs])], names=["item", "bucket", "size"])
-
-    return run
+def _linked(rows: pa.Table, width: int, threshold: float) -> pa.RecordBatch:
+    """Compare the texts of whole groups that share a band, each pair in the smallest band key it shares.
 
-
-def rare_shingles(spark: SparkSession, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Bucket texts (item, text) by their rarest shingles, so that similar texts still meet.
-
-    Numbering a shingle's occurrences turns the multiset into a set. With all
-    sets in one order, rarest first, two sets of similarity t meet within the
-    first 1 - t of the larger and the first 1 - 2t / (1 + t) of the smaller:
-    otherwise too many of their members would differ. Only the latter are
-    indexed. Texts that have many shingles of their own meet nobody, however
-    much else they share.
+    For each text (a) with links: their number, the best similarity, and a text
+    (b) that stands for all it is connected with.
     """
-    tokens = stored(spark, texts.mapInArrow(_numbered(width), "item long, bucket long, size long"), "shingles")
-    shared = tokens.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    own = Window.partitionBy("item")
-    place = F.row_number().over(own.orderBy("texts", "bucket")) + F.col("size") - F.count("*").over(own)  # after those of no other text
-    looked_up = F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1
-    indexed = F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-6) + 1
-    placed = tokens.join(shared, "bucket").withColumn("place", place).where(F.col("place") <= looked_up)
-    return placed.select("item", "bucket", (F.col("place") <= indexed).alias("indexed"))
-
-
-def _texts_of(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    return docs.withColumnRenamed("doc_id", "item").join(needed, "item", "left_semi").dropDuplicates(["item"])
+    bucket, side, item = (rows.column(c).to_numpy() for c in ("bucket", "side", "item"))
+    n = len(item)
+    bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(n, -1)
+    sets, before = [], 0
+    for batch in rows.select(["text"]).to_batches():
+        for part in text_slices(batch, "text"):
+            keys, docs, weights = weighted_sets(*shingles(words(part.column("text"), fold_case=True), width))
+            sets.append((keys, docs + before, weights))
+            before += part.num_rows
+    keys, docs, weights = (np.concatenate(x) for x in zip(*sets))
+    size = np.bincount(docs, weights, n)
+    at = np.searchsorted(docs, np.arange(n + 1))
+    count, best, links = np.zeros(n, np.int64), np.zeros(n), []
+    begin = 0
+    for end in group_ends(rows):
+        distinct, number = np.unique(keys[at[begin] : at[end]], return_inverse=True)
+        own = np.zeros(len(distinct), np.int64)  # the current text's weights
+        for k in range(begin, end - 1):
+            others = slice(k + 1, end)
+            first = np.where(bands[others] == bands[k], bands[k], np.iinfo(np.int64).max).min(axis=1)
+            meet = faces(side[k], side[others]) & (first == bucket[k])
+            if not meet.any():
+                continue
+            mine, theirs = (slice(at[x] - at[begin], at[y] - at[begin]) for x, y in ((k, k + 1), (k + 1, end)))
+            own[number[mine]] = weights[at[k] : at[k + 1]]
+            shared = np.bincount(docs[at[k + 1] : at[end]] - k - 1, np.minimum(own[number[theirs]], weights[at[k + 1] : at[end]]), end - k - 1)
+            own[number[mine]] = 0
+            similarity = shared / (size[k] + size[others] - shared)
+            linked = np.flatnonzero(meet & (similarity >= threshold))
+            if len(linked):
+                count[k] += len(linked)
+                count[linked + k + 1] += 1
+                best[k] = max(best[k], similarity[linked].max())
+                best[linked + k + 1] = np.maximum(best[linked + k + 1], similarity[linked])
+                links.append((np.full(len(linked), k), linked + k + 1))
+        begin = end
+    leader = join_groups(np.arange(n), *(np.concatenate(x) for x in zip(*links))) if links else np.arange(n)
+    found = np.flatnonzero(count)
+    return pa.record_batch([pa.array(x[found]) for x in (item, item[leader], count, best)], names=["a", "b", "links", "similarity"])
+
+
+def _text_links(spark: SparkSession, docs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Return (a, b, links, similarity) for the texts (item, size, bands) that are similar to others; see ``_linked``.
+
+    Buckets with the same members count as one, the smallest, so that the texts
+    of a small group are sent to a single task.
+    """
+    members = texts.select("item", "size", F.explode("bands").alias("bucket"))
+    same = [F.count("*").alias("texts"), F.min("item").alias("low"), F.max("item").alias("high"), F.bit_xor(F.xxhash64("item")).alias("all"), F.sum("size").alias("size")]
+    shared = members.groupBy("bucket").agg(*same).where("texts > 1")
+    blocks = F.ceil(F.greatest(F.col("texts") / _BLOCK, F.col("size") / _BLOCK_SHINGLES))
+    blocks = stored(spark, shared.groupBy("texts", "low", "high", "all", "size").agg(F.min("bucket").alias("bucket")).select("bucket", F.least("texts", blocks).alias("blocks")), "shared-buckets")
+    met = stored(spark, members.select("bucket", "item").join(blocks, "bucket", "left_semi"), "met")
+    needed = stored(spark, met.select("item").distinct(), "needed")
+    held = docs.withColumnRenamed("doc_id", "item").join(needed, "item", "left_semi").dropDuplicates(["item"])
+    held = stored(spark, held.join(texts.select("item", "bands"), "item"), "held")
+    compare = whole_groups(partial(_linked, width=width, threshold=threshold))
+    return stored(spark, grouped(met, blocks, held).mapInArrow(compare, "a long, b long, links long, similarity double"), "text-links")
 
 
 def near_duplicates(
@@ -175,27 +206,23 @@ def near_duplicates(
     """Return one row per document: doc_id, class_id, n_links, similarity.
 
     ``class_id`` is the smallest doc_id that the document is linked to, itself
-    included; ``n_links`` counts the other texts it was compared with and found
-    similar to, and ``similarity`` is the best of those (1 for a copy, null for
+    included; ``n_links`` counts the other texts that are similar to it, and ``similarity`` is the best of those (1 for a copy, null for
     a document alone). Texts count as equal when their words are, without
     regard to ASCII case and white space; copies join one class by grouping and
-    only their first document enters the search. Texts that share a band are
-    compared as ``candidates.group_links`` does. With the defaults,
-    two texts at the threshold share a bucket with a probability over 0.9999.
+    only their first document enters the search. All texts that share a band are
+    compared. With the defaults, two texts at the threshold share a bucket with a probability over 0.9999.
 
     A null text counts as empty; documents without words are copies of each
     other. Other columns are ignored, rows with a null doc_id are left out, and
     a repeated doc_id gives one row for each of its rows.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    signed = stored(spark, docs.mapInArrow(_signed(width, bands, rows), "doc_id long, text_a long, text_b long, bands array<long>"), "signatures")
+    signed = stored(spark, docs.mapInArrow(_signed(width, bands, rows), "doc_id long, text_a long, text_b long, size long, bands array<long>"), "signatures")
     first = stored(spark, signed.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "texts")
     texts = signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = texts.select(F.col("doc_id").alias("item"), F.explode("bands").alias("bucket"), F.lit(True).alias("indexed"))
-    links = group_links(spark, members, lambda needed: _texts_of(docs, needed), overlaps(width), threshold, narrow=lambda rest: rare_shingles(spark, rest, width, threshold))
+    links = _text_links(spark, docs, texts.withColumnRenamed("doc_id", "item"), width, threshold)
     classes = components(spark, links)
-    either = links.select("a", "similarity").union(links.select("b", "similarity"))
-    counts = either.groupBy(F.col("a").alias("first_id")).agg(F.count("*").alias("n_links"), F.max("similarity").alias("best"))
+    counts = links.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("n_links"), F.max("similarity").alias("best"))
     texts = first.join(classes.withColumnRenamed("node", "first_id"), "first_id", "left").join(counts, "first_id", "left")
     return signed.select("doc_id", "text_a", "text_b").join(texts, ["text_a", "text_b"]).select(
         "doc_id",
