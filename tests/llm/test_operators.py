@@ -188,6 +188,20 @@ def test_links_count_all_lines_within_the_edits(spark):
     assert {r.doc_id: r.n_links for r in found} == dict.fromkeys(range(1, 90), 89)
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BLOCK", 7)
+    monkeypatch.setattr(near_dedup, "_BLOCK", 7)
+    random = np.random.default_rng(13)
+    line = "".join(random.choice(list("abcdefghij"), 60))
+    lines = [line[:at] + "X" + line[at + 1 :] for at in range(40)]
+    found = line_dedup.repeated_lines(spark, documents(spark, lines)).collect()
+    assert {r.doc_id: r.n_links for r in found} == dict.fromkeys(range(1, 40), 39)
+    words = made_up_text(random, 200, 10_000).split()
+    texts = [" ".join([*words[: 5 * k], "changed", *words[5 * k + 1 :]]) for k in range(40)]
+    classes = near_dedup.near_duplicates(spark, documents(spark, texts)).collect()
+    assert {(r.class_id, r.n_links) for r in classes} == {(0, 39)}
+
+
 def test_repeated_lines_go_from_all_but_near_copies(spark):
     random = np.random.default_rng(9)
     lines = [made_up_text(random, 12) for _ in range(61)]
