@@ -3,7 +3,7 @@
 Landed pages repeat bars: page boundaries, re-runs, restarts and late
 correction files all deliver the same bar again. The rule everywhere is
 "last arrival wins": per bar key the row with the latest ``landed_at`` and then
-the larger ``request_id``. It is computed with ``max_by`` aggregations, which
+the larger ``request_id``. It is computed with ``max`` and ``max_by`` aggregations, which
 combine on the map side, so a bar re-delivered by many runs never gathers its
 copies in one place.
 """
@@ -68,10 +68,11 @@ def arrival_order(tiebreak: Sequence[str] = ()) -> F.Column:
 
 def last_arrival(rows: DataFrame, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Per key, the ``carry`` columns of the row with the latest ``landed_at``,
-    then the larger ``request_id`` (then the largest values and run, for determinism)."""
+    then the larger ``request_id`` (then the largest values and run, for determinism).
+
+    The order holds every column to carry, so rows travel and are sorted without a second copy of them."""
     tiebreak = ["volume", "open", "high", "low", "close"] + (["run_id"] if "run_id" in carry else [])
-    order = arrival_order(tiebreak)
-    picked = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order).alias("_w"))
+    picked = rows.groupBy(*key).agg(F.max(arrival_order(tiebreak)).alias("_w"))
     return picked.select(*key, *[F.col(f"_w.{c}").alias(c) for c in carry])
 
 

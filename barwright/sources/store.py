@@ -129,35 +129,50 @@ class PartitionedTable:
         found = json.loads(files.read_text(spark, self._pointer))
         return Snapshot(found["number"], {tuple(values): folders for values, folders in found["folders"]}, found["step"])
 
-    def read_physical(self, spark: SparkSession, parts: Iterable[tuple[str, ...]] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
-        """All columns of the files of ``parts`` (all, if None), one row per key: the newest arrival.
+    def read_physical(
+        self,
+        spark: SparkSession,
+        parts: Iterable[tuple[str, ...]] | None = None,
+        snapshot: Snapshot | None = None,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        values: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The columns of the files of ``parts`` (all, if None), one row per key: the newest arrival.
 
-        Only the folders of these partitions are listed.
+        Only the folders of these partitions are listed. ``values`` names the
+        columns wanted beside key and provenance (all, if None). ``keep`` leaves out keys
+        that are not wanted before arrivals are compared; it must judge rows by
+        their key alone.
         """
         present = (snapshot or self.current(spark)).folders
         folders = [present[tuple(p)] for p in (present if parts is None else parts) if tuple(p) in present]
         whole = [f[0] for f in folders if len(f) == 1 and _ADDED not in f[0]]
         added = [name for f in folders if len(f) > 1 or _ADDED in f[0] for name in f]
         schema = T.StructType([*self.file_schema.fields, T.StructField("version", T.StringType())])
+        always = {*self.key, *self.partitions, *self.provenance.names}
+        columns = [c for c in self.physical_columns if values is None or c in always or c in values]
 
         def rows(names: list[str]) -> DataFrame:
-            return spark.read.schema(schema).option("basePath", self.root).parquet(*(f"{self.root}/{n}" for n in names))
+            return keep(spark.read.schema(schema).option("basePath", self.root).parquet(*(f"{self.root}/{n}" for n in names)))
 
         if not added:
-            return rows(whole).select(*self.physical_columns) if whole else spark.createDataFrame([], self.file_schema)
-        latest = self._latest(rows(added))
-        return rows(whole).select(*self.physical_columns).unionByName(latest) if whole else latest
+            return (rows(whole) if whole else spark.createDataFrame([], self.file_schema)).select(*columns)
+        latest = self._latest(rows(added), columns)
+        return rows(whole).select(*columns).unionByName(latest) if whole else latest
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _latest(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The newest arrival of each key: by provenance, then by the write that brought it.
 
-        Rows are reduced on the map side; filters on key and partition columns still reach the scan.
+        Rows are gathered by key before they are sorted: a folder holds a key once,
+        so sorting whole files first would take memory and reduce nothing. Filters
+        on key and partition columns still reach the scan.
         """
         key = list(dict.fromkeys((*self.key, *self.partitions)))
-        values = [c for c in self.physical_columns if c not in key]
         arrival = [c for c in self.provenance.names if c != GONE]
-        newest = F.max_by(F.struct(*values), F.struct(*arrival, "version")).alias("_newest")
-        latest = rows.groupBy(*key).agg(newest).select(*key, "_newest.*").select(*self.physical_columns)
+        values = [c for c in columns if c not in (*key, *arrival)]
+        written = F.substring("version", 1, 9).cast("int").alias("_written")
+        newest = F.max(F.struct(*arrival, "_written", *values)).alias("_newest")
+        latest = rows.select(*key, *arrival, written, *values).repartition(*key).groupBy(*key).agg(newest).select(*key, "_newest.*").select(*columns)
         return latest.where(~F.coalesce(GONE, F.lit(False))) if GONE in self.provenance.names else latest
 
     def read(
@@ -166,8 +181,9 @@ class PartitionedTable:
         start: object | None = None,
         end: object | None = None,
         with_period: bool = False,
+        values: Sequence[str] | None = None,
     ) -> DataFrame:
-        """The table in its logical schema.
+        """The table in its logical schema, or its key and the columns ``values`` only.
 
         ``start`` / ``end`` bound ``timestamp`` (both inclusive); they are also
         turned into predicates on ``period`` so only matching month folders are read.
@@ -177,7 +193,7 @@ class PartitionedTable:
             first = period_of(start) if start is not None else ""
             last = period_of(end) if end is not None else "9999-99"
             parts = [p for p in snapshot.folders if first <= p[self.partitions.index("period")] <= last]
-        df = self.read_physical(spark, parts, snapshot)
+        df = self.read_physical(spark, parts, snapshot, values=values)
         if start is not None:
             df = df.where(F.col("timestamp") >= instant_lit(start))
             if "period" in self.partitions:
@@ -186,7 +202,7 @@ class PartitionedTable:
             df = df.where(F.col("timestamp") <= instant_lit(end))
             if "period" in self.partitions:
                 df = df.where(F.col("period") <= F.lit(period_of(end)))
-        cols = self.data_columns + (["period"] if with_period and "period" in self.partitions else [])
+        cols = [c for c in self.data_columns if values is None or c in self.key or c in values] + (["period"] if with_period and "period" in self.partitions else [])
         return df.select(*cols)
 
     def partition_values(self, spark: SparkSession) -> list[tuple[str, ...]]:

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.operators import landed as landed_ops
 from barwright.plans import ingest, jobs, vwap
 from barwright.plans.compaction import compact_cold
 from barwright.schema import BAR_SCHEMA, LANDED_SCHEMA, SETUPS_SCHEMA
@@ -194,6 +195,34 @@ def test_an_upsert_adds_only_its_own_rows_and_many_are_merged(spark):
     assert store.read(spark).where("close = 5").count() == 1 + MERGE_AFTER
 
 
+def added_twice(spark, name):
+    store = ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1"), ("2024-01-15 09:00:00", "B", "2")]), fresh(spark, name) + "/store")
+    one_row_upsert(spark, store.root, 16, "first")
+    one_row_upsert(spark, store.root, 17, "second")
+    return store
+
+
+def test_additions_are_sorted_only_once_gathered_by_key(spark):
+    plan = formatted_plan(added_twice(spark, "sorted-once").read(spark))
+    assert len(re.findall(r"^\(\d+\) Sort$", plan, re.M)) == 1
+
+
+def test_unwanted_keys_are_left_out_before_arrivals_are_compared(spark):
+    store = added_twice(spark, "keep")
+    wanted = spark.createDataFrame([("B",)], "symbol string")
+    found = store.read_physical(spark, keep=lambda rows: rows.join(F.broadcast(wanted), "symbol", "left_semi"))
+    assert [(r.symbol, r.close) for r in found.collect()] == [("B", D("2"))]
+    plan = formatted_plan(found)
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(?s:.*?)Scan parquet", plan) and plan.index("Exchange") < plan.index("BroadcastHashJoin")
+
+
+def test_the_last_arrival_is_found_without_a_second_copy_of_its_values(spark):
+    rows = landed_ops.normalize_bars(landed(spark, [("2024-01-15 10:00:00", "A", 105.0, "2024-01-16 00:00:00", 1), ("2024-01-15 10:00:00", "A", None, "2024-01-16 00:00:00", 2)]))
+    found = landed_ops.last_arrival(rows, ["timestamp", "symbol", "timeframe"], ["close", "request_id"])
+    assert [(r.close, r.request_id) for r in found.collect()] == [(None, 2)]
+    assert "max_by" not in formatted_plan(found)
+
+
 def test_compaction_leaves_finished_months_alone(spark):
     root = fresh(spark, "cold") + "/store"
     store = ingest.seed_store(stored(spark, [("2024-01-15 09:00:00", "A", "1"), ("2024-02-15 09:00:00", "A", "1")]), root)
