@@ -16,8 +16,8 @@ def maintained_tables_report(spark: SparkSession, store_root: str, vwap_root: st
 
     Both tables are read by their paths. VWAP rows count as timeframe 1m.
     """
-    bars = bar_store(store_root).read(spark).select(F.lit("ohlc").alias("table_name"), "symbol", "timeframe", "timestamp", F.col("close").alias("value"))
-    rows = vwap_table(vwap_root).read(spark).select(F.lit("vwap").alias("table_name"), "symbol", F.lit("1m").alias("timeframe"), "timestamp", F.col("vwap").alias("value"))
+    bars = bar_store(store_root).read(spark, values=["close"]).select(F.lit("ohlc").alias("table_name"), "symbol", "timeframe", "timestamp", F.col("close").alias("value"))
+    rows = vwap_table(vwap_root).read(spark, values=["vwap"]).select(F.lit("vwap").alias("table_name"), "symbol", F.lit("1m").alias("timeframe"), "timestamp", F.col("vwap").alias("value"))
     return bars.unionByName(rows).groupBy("table_name", "symbol", "timeframe").agg(
         F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest"), F.count(F.lit(1)).alias("row_count"), F.max_by("value", "timestamp").alias("last_value")
     )

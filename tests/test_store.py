@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators import landed as landed_ops
-from barwright.plans import ingest, jobs, vwap
+from barwright.plans import daily, ingest, jobs, vwap
 from barwright.plans.compaction import compact_cold
 from barwright.schema import BAR_SCHEMA, LANDED_SCHEMA, SETUPS_SCHEMA
 from barwright.sources import files
@@ -216,6 +216,15 @@ def test_unwanted_keys_are_left_out_before_arrivals_are_compared(spark):
     assert re.search(r"BroadcastHashJoin LeftSemi.*\n(?s:.*?)Scan parquet", plan) and plan.index("Exchange") < plan.index("BroadcastHashJoin")
 
 
+def test_the_nightly_report_reads_only_the_values_it_shows(spark):
+    store = added_twice(spark, "report")
+    table = vwap.ensure_vwap_table(spark, f"{store.root}-vwap")
+    report = daily.maintained_tables_report(spark, store.root, table.root)
+    assert {(r.symbol, r.row_count) for r in report.collect()} == {("A", 3), ("B", 1)}
+    schemas = re.findall(r"ReadSchema: (.*)", formatted_plan(report))
+    assert any("close" in s for s in schemas) and not any("open" in s or "upper_1" in s for s in schemas)
+
+
 def test_the_last_arrival_is_found_without_a_second_copy_of_its_values(spark):
     rows = landed_ops.normalize_bars(landed(spark, [("2024-01-15 10:00:00", "A", 105.0, "2024-01-16 00:00:00", 1), ("2024-01-15 10:00:00", "A", None, "2024-01-16 00:00:00", 2)]))
     found = landed_ops.last_arrival(rows, ["timestamp", "symbol", "timeframe"], ["close", "request_id"])
