@@ -223,8 +223,14 @@ def stream_session_vwap(
         sessions = typed.select("symbol", local_date("timestamp").alias("session_date")).distinct()
         # A session's bars (09:00 local onwards) all fall on its own UTC date.
         periods = sorted({r.p for r in sessions.select(F.date_format("session_date", "yyyy-MM").alias("p")).distinct().collect()})
-        bars = store.read_physical(s, [("1m", p) for p in periods])
-        minutes = in_session(bars).join(sessions, ["symbol", "session_date"], "left_semi")
+        # One row per symbol and day is small enough to send everywhere, so bars of other sessions stay where they are.
+        touched = F.broadcast(sessions)
+        minutes = in_session(
+            store.read_physical(
+                s, [("1m", p) for p in periods],
+                keep=lambda rows: in_session(rows).join(touched, ["symbol", "session_date"], "left_semi"),
+            )
+        )
         traded = F.coalesce(F.col("volume") > 0, F.lit(False))
         rows = compute_session_vwap(minutes.where(traded)).select(*VWAP_COLUMNS)
         silent = minutes.where(~traded).select("timestamp", "symbol", F.lit(True).alias(GONE))
