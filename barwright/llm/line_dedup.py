@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.candidates import faces, group_ends, grouped, join_groups, whole_groups
@@ -163,6 +163,14 @@ def _lines(docs: DataFrame, least: int) -> DataFrame:
     return rows.withColumn("item", F.xxhash64("line"))
 
 
+def _met(keyed: DataFrame) -> DataFrame:
+    """Each (item, bucket) once, of buckets that hold different items; one pass over the sorted buckets finds them."""
+    bucket = Window.partitionBy("bucket").orderBy("item")
+    first = F.first("item").over(bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = keyed.select("item", "bucket", F.lead("item").over(bucket).alias("following"), first.alias("first"))
+    return ends.where("following != item OR (following IS NULL AND first != item)").select("item", "bucket")
+
+
 def line_links(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
     """Return (a, b, links) for lines (item, line, length) within ``edits`` edits of others.
 
@@ -173,10 +181,9 @@ def line_links(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
     A pair counts in the smallest bucket that it shares.
     """
     keyed = lines.select("item", F.explode(_keys(F.col("line"), F.col("length"), edits)).alias("bucket"))
-    ends = keyed.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"))
-    shared = stored(spark, ends.where("low < high").select("bucket"), "shared-buckets")
-    met = stored(spark, keyed.join(shared, "bucket", "left_semi").distinct(), "met")
-    held = lines.join(met.select("item").distinct(), "item", "left_semi").select("item", "line", "length").distinct()
+    met = stored(spark, _met(keyed), "met")
+    items = stored(spark, met.select("item").distinct(), "met-items")
+    held = lines.join(items, "item", "left_semi").select("item", "line", "length").distinct()
     held = stored(spark, held.select("item", "line", _keys(F.col("line"), F.col("length"), edits).alias("keys")), "held")
     blocks = met.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     compare = whole_groups(partial(_linked, edits=edits))

@@ -180,6 +180,13 @@ def test_repeated_lines_against_all_pairs(spark):
     assert line_dedup.repeated_lines(spark, docs.limit(0)).count() == 0
 
 
+def test_lines_that_meet_are_found_in_one_pass(spark):
+    keyed = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (1, 8), (1, 8), (3, 9), (4, 9), (4, 9), (5, 9), (6, 10)], "item long, bucket long")
+    met = line_dedup._met(keyed)
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in met.collect()) == [(1, 7), (2, 7), (3, 9), (4, 9), (5, 9)]
+
+
 def test_links_count_all_lines_within_the_edits(spark):
     random = np.random.default_rng(10)
     line = "".join(random.choice(list("abcdefghij"), 90))
