@@ -18,12 +18,12 @@ from __future__ import annotations
 import contextlib
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,7 +71,11 @@ class Snapshot(NamedTuple):
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A keyed table stored as partitioned Parquet under ``root``."""
+    """A keyed table stored as partitioned Parquet under ``root``.
+
+    ``totals`` gives, for a table of running totals, the aggregate that combines
+    each value column; all arrivals of a key then count, not only the newest.
+    """
 
     root: str
     schema: T.StructType
@@ -79,6 +83,7 @@ class PartitionedTable:
     partitions: tuple[str, ...]
     provenance: T.StructType = field(default_factory=lambda: T.StructType([]))
     sort_columns: tuple[str, ...] = ("symbol", "timestamp")
+    totals: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     # -- layout -------------------------------------------------------------------
 
@@ -161,13 +166,16 @@ class PartitionedTable:
         return rows(whole).select(*columns).unionByName(latest) if whole else latest
 
     def _latest(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The newest arrival of each key: by provenance, then by the write that brought it.
+        """The newest arrival of each key: by provenance, then by the write that brought it; or its totals.
 
         Rows are gathered by key before they are sorted: a folder holds a key once,
         so sorting whole files first would take memory and reduce nothing. Filters
         on key and partition columns still reach the scan.
         """
         key = list(dict.fromkeys((*self.key, *self.partitions)))
+        if self.totals:
+            combined = [total(c).alias(c) for c, total in self.totals.items()]
+            return rows.select(*key, *self.totals).repartition(*key).groupBy(*key).agg(*combined).select(*columns)
         arrival = [c for c in self.provenance.names if c != GONE]
         values = [c for c in columns if c not in (*key, *arrival)]
         written = F.substring("version", 1, 9).cast("int").alias("_written")

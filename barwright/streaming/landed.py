@@ -266,34 +266,34 @@ def stream_paging_monitor(
 ) -> Callable[[], DataFrame]:
     """Track paged downloads from both streams, in any relative order.
 
-    Landed rows feed a streaming aggregation per (download, date) — rows and
-    the lowest and highest page — whose updated rows replace their entries in
-    ``<out_root>/dates``; requests are upserted by ``request_id`` into
-    ``<out_root>/requests``. Returns a function that builds the report from
-    the two state tables.
+    Each batch adds its landed rows per (download, date), with the lowest and
+    highest page, to the running totals in ``<out_root>/dates``, so its work
+    follows its own size and not that of all dates seen before; requests are
+    upserted by ``request_id`` into ``<out_root>/requests``. A folder inside
+    ``checkpoint`` as ``out_root`` keeps this state and the progress together.
+    Returns a function that builds the report from the two state tables.
     """
     dates = PartitionedTable(
         f"{out_root}/dates", DATE_STATS_SCHEMA, ("run_id", "symbol", "timeframe", "date"), ("timeframe",),
-        sort_columns=("run_id", "symbol", "date"),
+        sort_columns=("run_id", "symbol", "date"), totals={"_rows": F.sum, "_min_page": F.min, "_max_page": F.max},
     )
     requests = PartitionedTable(
         f"{out_root}/requests", FETCH_REQUESTS_SCHEMA, ("request_id",), ("timeframe",), sort_columns=("request_id",),
     )
-    stats = landed_stream(spark, landed_dir, max_files_per_trigger)
-    stats = stats.where(F.col("timeframe").isin("1m", "5m", "15m")).groupBy("run_id", "symbol", "timeframe", "date").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("page").alias("_min_page"), F.max("page").alias("_max_page")
-    )
 
     name = stream_name(spark, checkpoint)
 
     def each_dates(batch: DataFrame, batch_id: int) -> None:
-        dates.upsert(batch, Journal(batch.sparkSession, dates.root, f"{name}-{batch_id}"), "dates")
+        stats = landed_ops.landed_page_stats(batch)
+        dates.upsert(stats, Journal(batch.sparkSession, dates.root, f"{name}-{batch_id}"), "dates")
 
     def each_requests(batch: DataFrame, batch_id: int) -> None:
         requests.upsert(batch, Journal(batch.sparkSession, requests.root, f"{name}-{batch_id}"), "requests")
 
     q1 = _run(
-        stats.writeStream.outputMode("update").foreachBatch(each_dates).option("checkpointLocation", f"{checkpoint}/dates"),
+        landed_stream(spark, landed_dir, max_files_per_trigger).writeStream.foreachBatch(each_dates).option(
+            "checkpointLocation", f"{checkpoint}/dates"
+        ),
         available_now,
     )
     q2 = _run(

@@ -6,10 +6,10 @@ from barwright.operators import landed as landed_ops
 from barwright.operators.quality import key_violations
 from barwright.plans import ingest
 from barwright.plans.sql import run_sql
-from barwright.schema import LANDED_SCHEMA
+from barwright.schema import FETCH_REQUESTS_SCHEMA, LANDED_SCHEMA
 from barwright.sources import files
 from barwright.sources.store import bar_store
-from barwright.streaming.landed import stream_ingest
+from barwright.streaming.landed import stream_ingest, stream_paging_monitor
 
 UTC = dt.timezone.utc
 
@@ -49,3 +49,17 @@ def test_a_restarted_stream_goes_on_where_it_stopped(spark):
     ingest.upsert_landed(spark, landed(spark, [r for rows in batches for r in rows]), instruments, f"{work}/batch", "all")
     streamed, whole = (sorted(map(tuple, bar_store(f"{work}/{name}").read(spark).collect())) for name in ("store", "batch"))
     assert streamed == whole and len(whole) == 4  # three hours and the bar derived from them
+
+
+def test_a_restarted_monitor_adds_up_its_batches_without_holding_all_dates(spark):
+    work = files.new_workspace(spark, "monitored")
+    at = dt.datetime(2024, 1, 15, tzinfo=UTC)
+    requests = [(k, 1, "A", "1m", "1 min", "1 D", k, None, at, "ok", 2, None) for k in (0, 1)]
+    spark.createDataFrame(requests, FETCH_REQUESTS_SCHEMA).coalesce(1).write.parquet(f"{work}/requests")
+    for page, minutes in [(0, (5, 6)), (1, (4, 5)), (1, (5,))]:  # made-up pages that share a minute
+        rows = [(1, page, "A", "1m", page, at + dt.timedelta(minutes=m), *[1.0] * 6, None, at, "made-up/file") for m in minutes]
+        spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landed")
+        found = stream_paging_monitor(spark, f"{work}/requests", f"{work}/landed", f"{work}/checkpoint/state", f"{work}/checkpoint")().first()
+    assert (found.pages_ok, found.landed_rows, found.boundary_repeats) == (2, 5, 1)
+    assert (found.latest_bar - found.earliest_bar) == dt.timedelta(minutes=2)
+    assert not files.exists(spark, f"{work}/checkpoint/dates/state")
