@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barwright.llm.candidates import faces, group_ends, grouped, join_groups, whole_groups
 from barwright.llm.graph import components
 from barwright.llm.near_dedup import overlaps
-from barwright.llm.tables import stored
+from barwright.llm.tables import marked, stored
 
 #: Pairs whose edit distances are computed side by side, and the characters these may hold.
 _TOGETHER = 4096
@@ -183,7 +183,7 @@ def line_links(spark: SparkSession, lines: DataFrame, edits: int) -> DataFrame:
     keyed = lines.select("item", F.explode(_keys(F.col("line"), F.col("length"), edits)).alias("bucket"))
     met = stored(spark, _met(keyed), "met")
     items = stored(spark, met.select("item").distinct(), "met-items")
-    held = lines.join(items, "item", "left_semi").select("item", "line", "length").distinct()
+    held = marked(lines, "item", items).where("_wanted").drop("_wanted").join(items, "item", "left_semi").select("item", "line", "length").distinct()
     held = stored(spark, held.select("item", "line", _keys(F.col("line"), F.col("length"), edits).alias("keys")), "held")
     blocks = met.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     compare = whole_groups(partial(_linked, edits=edits))
@@ -264,14 +264,19 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, alike: float = 0.8,
     kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, k: ~F.array_contains("_repeats", k)), "\n")
 
     def cut(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-        joined = docs.select(F.struct("*").alias("row")).join(repeats, F.col("row.doc_id") == F.col("_doc"), "left")
+        parted = marked(docs, "doc_id", repeats.select(F.col("_doc").alias("doc_id")))
+        touched = parted.where("_wanted").drop("_wanted")
+        joined = touched.select(F.struct("*").alias("row")).join(repeats, F.col("row.doc_id") == F.col("_doc"), "left")
         text = F.when(F.col("_repeats").isNull(), F.col("row.text")).otherwise(kept)
-        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        changed = joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        return changed.union(parted.where("NOT _wanted").drop("_wanted"))
 
     pairs = stored(spark, _sources(docs, found, alike, width), "sources")
     sources = pairs.select(F.col("b").alias("doc_id")).distinct()
-    earlier = cut(docs.select("doc_id", "text").join(sources, "doc_id", "left_semi"), repeats.join(sources, F.col("_doc") == F.col("doc_id"), "left_semi"))
-    later = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text")).join(pairs, "a")
+    texts = docs.select("doc_id", "text")
+    earlier = cut(marked(texts, "doc_id", sources).where("_wanted").drop("_wanted").join(sources, "doc_id", "left_semi"), repeats.join(sources, F.col("_doc") == F.col("doc_id"), "left_semi"))
+    later = marked(texts, "doc_id", pairs.select(F.col("a").alias("doc_id"))).where("_wanted")
+    later = later.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text")).join(pairs, "a")
     compared = later.join(earlier.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text")), "b").select("a", "b", "left_text", "right_text")
     compared = compared.mapInArrow(overlaps(width), "a long, b long, similarity double")
     copies = stored(spark, compared.groupBy("a", "b").agg(F.min("similarity").alias("similarity")).where(F.col("similarity") >= alike), "copies")

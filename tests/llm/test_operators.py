@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm import chat, fingerprints, language_model, licenses, line_dedup, mixing, near_dedup, neighbours, packing, quality, queries
 from barwright.llm.graph import components
+from barwright.llm.tables import marked
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 #: Null, empty, blank, one-word, repeated and very long texts; the longest is made up of one word.
@@ -349,3 +350,12 @@ def test_a_vocabulary_larger_than_the_limit_keeps_its_most_frequent_words(spark,
     counts = spark.createDataFrame([(k, 200_000 + k // 4) for k in range(40)], "word long, n long")
     known = language_model.vocabulary(counts, 3)
     assert sorted(known.hash.tolist()) == [32, 36, 37, 38, 39]
+
+
+def test_rows_without_a_wanted_key_are_told_before_a_join(spark):
+    rows = spark.range(20_000).selectExpr("IF(id = 7, NULL, id % 10000) AS key", "id AS `odd.name`")
+    found = marked(rows, "key", spark.range(0, 10_000, 100).union(spark.range(0, 500, 100)).toDF("key"))
+    assert found.columns == ["key", "odd.name", "_wanted"] and found.count() == 20_000
+    assert found.where("key % 100 = 0 AND _wanted").count() == 200
+    assert found.where("_wanted").count() < 220
+    assert marked(rows, "key", spark.range(0).toDF("key")).where("_wanted").count() == 0
